@@ -8,10 +8,22 @@ session's checkpoint directory and returns what it reads back from it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barsmith.operators.indicators import raw_indicators
+from barsmith.functions.times import eastern_date
+from barsmith.operators.indicators import (
+    DEFAULT_BUCKET_SECONDS,
+    RAW_ORDER_COLS,
+    add_moving_stats,
+    normalize_raw,
+    raw_indicators,
+)
+from barsmith.operators.raw import clean_raw
+from barsmith.operators.rolling import rolling, time_bucket
+from barsmith.operators.rsi import add_rsi
 from barsmith.session import fresh_dir
 from barsmith.sinks.tables import append_table, replace_table
 from barsmith.sources.tables import read_table
@@ -54,8 +66,197 @@ def compute_indicators_overwrite(
     return spark.read.parquet(target)
 
 
-def _run_time(spark: SparkSession):
+def _run_time(spark: SparkSession) -> dt.datetime:
     """One wall-clock value for the whole run, fixed on the driver."""
-    import datetime
+    return dt.datetime.now(dt.timezone.utc)
+
+
+def rsi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """14-period Wilder RSI of close for every raw row, in the indicator job's order."""
+    typed = normalize_raw(read_table(spark, tables_dir, "raw_quotes")).select(
+        "symbol", "event_time", "ingest_at", "close_price", "volume"
+    )
+    return add_rsi(typed, "close_price", ["symbol"], list(RAW_ORDER_COLS)).select(
+        "symbol", "event_time", "close_price", "rsi_14"
+    )
+
+
+def indicators_with_rsi(
+    spark: SparkSession,
+    tables_dir: str,
+    processed_path: str | None = None,
+    processed_at: Column | None = None,
+) -> DataFrame:
+    """The indicator job's rows with RSI-14 added; appended to the processed table."""
+    target = processed_path or fresh_dir(spark, "processed-rsi")
+    stamp = processed_at if processed_at is not None else F.lit(_run_time(spark))
+    typed = normalize_raw(read_table(spark, tables_dir, "raw_quotes")).select(
+        "symbol", "event_time", "ingest_at", "close_price", "volume"
+    )
+    stats = add_moving_stats(typed, "close_price")
+    rows = add_rsi(stats, "close_price", ["symbol"], list(RAW_ORDER_COLS)).select(
+        "symbol",
+        "event_time",
+        "close_price",
+        "volume",
+        "sma_5",
+        "sma_20",
+        "volatility",
+        "rsi_14",
+        stamp.cast("timestamp").alias("processed_at"),
+    )
+    append_table(rows, target)
+    return spark.read.parquet(target).filter(F.col("processed_at") == stamp.cast("timestamp"))
+
+
+def clean_indicators(
+    spark: SparkSession,
+    tables_dir: str,
+    processed_path: str | None = None,
+    processed_at: Column | None = None,
+) -> DataFrame:
+    """Indicators over the cleaned raw table (one row per symbol and bar time)."""
+    target = processed_path or fresh_dir(spark, "processed-clean")
+    stamp = processed_at if processed_at is not None else F.lit(_run_time(spark))
+    rows = clean_indicator_rows(read_table(spark, tables_dir, "raw_quotes")).withColumn(
+        "processed_at", stamp.cast("timestamp")
+    )
+    append_table(rows, target)
+    return spark.read.parquet(target).filter(F.col("processed_at") == stamp.cast("timestamp"))
+
+
+def clean_indicator_rows(raw: DataFrame) -> DataFrame:
+    cleaned = clean_raw(raw).select("symbol", "event_time", "close_price", "volume")
+    stats = add_moving_stats(cleaned, "close_price", order_cols=("event_time",))
+    return stats.select("symbol", "event_time", "close_price", "volume", "sma_5", "sma_20", "volatility")
 
-    return datetime.datetime.now(datetime.timezone.utc)
+
+def top_volatile_symbols(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
+    """Per trading date, the ten symbols with the highest closing 5-row volatility."""
+    rows = clean_indicator_rows(read_table(spark, tables_dir, "raw_quotes")).withColumn(
+        "trade_date", eastern_date("event_time")
+    )
+    closing = (
+        rows.groupBy("symbol", "trade_date")
+        .agg(F.max_by(F.struct("event_time", "close_price", "volatility"), "event_time").alias("c"))
+        .select("symbol", "trade_date", "c.event_time", "c.close_price", "c.volatility")
+        .filter(F.col("volatility").isNotNull())
+    )
+    w = Window.partitionBy("trade_date").orderBy(F.col("volatility").desc(), F.col("symbol").asc())
+    return (
+        closing.withColumn("rank", F.row_number().over(w))
+        .filter(F.col("rank") <= top)
+        .select("trade_date", "rank", "symbol", "event_time", "close_price", "volatility")
+    )
+
+
+# Differences this close to zero, relative to the averages, count as zero.
+CROSS_TOLERANCE = 1e-9
+
+
+def sma_crossovers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned quotes where the 5-row mean close crosses the 20-row mean close.
+
+    The previous row's averages are frames ending one row earlier, so both
+    rows' differences come from one windowed pass (frames reach 20 rows back).
+    """
+    cleaned = clean_raw(read_table(spark, tables_dir, "raw_quotes")).select(
+        "symbol", "event_time", "close_price"
+    )
+
+    def frames(w: Window) -> dict[str, Column]:
+        return {
+            "sma_5": F.avg("close_price").over(w.rowsBetween(-4, 0)),
+            "sma_20": F.avg("close_price").over(w.rowsBetween(-19, 0)),
+            "_p5": F.avg("close_price").over(w.rowsBetween(-5, -1)),
+            "_p20": F.avg("close_price").over(w.rowsBetween(-20, -1)),
+        }
+
+    stats = rolling(
+        cleaned,
+        ["symbol"],
+        [F.col("event_time").asc()],
+        [F.col("event_time").desc()],
+        time_bucket("event_time", DEFAULT_BUCKET_SECONDS),
+        20,
+        frames,
+    )
+
+    def sign(a: str, b: str) -> Column:
+        d = F.col(a) - F.col(b)
+        scale = F.greatest(F.abs(F.col(a)), F.abs(F.col(b)))
+        return F.when(F.abs(d) <= F.lit(CROSS_TOLERANCE) * scale, F.lit(0)).otherwise(F.signum(d))
+
+    cur, prev = sign("sma_5", "sma_20"), sign("_p5", "_p20")
+    direction = (
+        F.when(prev.isNull(), F.lit(None))
+        .when((prev <= 0) & (cur > 0), F.lit("up"))
+        .when((prev >= 0) & (cur < 0), F.lit("down"))
+    )
+    return stats.select(
+        "symbol", "event_time", direction.alias("direction"), "close_price", "sma_5", "sma_20"
+    ).filter(F.col("direction").isNotNull())
+
+
+# Rows ingested after this instant are the new rows of the incremental job.
+INCREMENTAL_CUTOFF = dt.datetime(2025, 3, 20, 0, 0, tzinfo=dt.timezone.utc)
+REVISION_TOLERANCE = 1e-9
+
+
+def compute_indicators_incremental(
+    spark: SparkSession,
+    tables_dir: str,
+    cutoff: dt.datetime = INCREMENTAL_CUTOFF,
+    updates_path: str | None = None,
+) -> DataFrame:
+    """Indicator rows for raw rows ingested after ``cutoff``, plus older rows
+    whose values change because late rows entered their frames (``revised``).
+
+    Values follow the full-table job.  Old rows are compared with their values
+    over the rows ingested up to ``cutoff``; tied copies are matched by their
+    position among equal rows.
+    """
+    typed = normalize_raw(read_table(spark, tables_dir, "raw_quotes")).select(
+        "symbol", "event_time", "ingest_at", "close_price", "volume"
+    )
+    tie = Window.partitionBy("symbol", *RAW_ORDER_COLS).orderBy(F.lit(1))
+    typed = typed.withColumn("_dup", F.row_number().over(tie))
+    order = [*RAW_ORDER_COLS, "_dup"]
+    full = add_moving_stats(typed, "close_price", order_cols=order)
+    old_rows = typed.filter(F.col("ingest_at") <= F.lit(cutoff))
+    old = add_moving_stats(old_rows, "close_price", order_cols=order).select(
+        "symbol",
+        *RAW_ORDER_COLS,
+        "_dup",
+        *[F.col(c).alias(f"_old_{c}") for c in ("sma_5", "sma_20", "volatility")],
+    )
+    key = ["symbol", *RAW_ORDER_COLS, "_dup"]
+    cond = None
+    for c in key:
+        e = full[c].eqNullSafe(old[c])
+        cond = e if cond is None else cond & e
+    j = full.join(old, cond, "left").select(full["*"], *[old[f"_old_{c}"] for c in ("sma_5", "sma_20", "volatility")])
+
+    def differs(c: str) -> Column:
+        a, b = F.col(c), F.col(f"_old_{c}")
+        both_nan = F.isnan(a) & F.isnan(b)
+        close = F.abs(a - b) <= F.lit(REVISION_TOLERANCE) * F.greatest(F.abs(a), F.abs(b))
+        same = (a.isNull() & b.isNull()) | both_nan | F.coalesce(close & ~F.isnan(a) & ~F.isnan(b), F.lit(False))
+        return ~same
+
+    is_new = F.col("ingest_at") > F.lit(cutoff)
+    revised = ~is_new & (differs("sma_5") | differs("sma_20") | differs("volatility"))
+    out = j.filter(is_new | revised).select(
+        "symbol",
+        "event_time",
+        "close_price",
+        "volume",
+        "sma_5",
+        "sma_20",
+        "volatility",
+        "ingest_at",
+        (~is_new).alias("revised"),
+    )
+    target = updates_path or fresh_dir(spark, "processed-updates")
+    append_table(out, target)
+    return spark.read.parquet(target)
