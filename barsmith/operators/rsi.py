@@ -30,7 +30,14 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import (
+    DoubleType,
+    IntegerType,
+    LongType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from barsmith.operators.rolling import time_bucket
 
@@ -63,7 +70,9 @@ def add_rsi(
     """
     series_cols = list(series_cols)
     order_cols = list(order_cols)
-    fallback = order_cols[1] if len(order_cols) > 1 else None
+    fallback = None
+    if len(order_cols) > 1 and isinstance(df.schema[order_cols[1]].dataType, TimestampType):
+        fallback = order_cols[1]
     group = [*series_cols, "_b"]
 
     rows = df.withColumn("_b", time_bucket(order_cols[0], bucket_seconds, fallback))
