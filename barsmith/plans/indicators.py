@@ -24,6 +24,8 @@ from barsmith.operators.indicators import (
 from barsmith.operators.raw import clean_raw
 from barsmith.operators.rolling import rolling, time_bucket
 from barsmith.operators.rsi import add_rsi
+from barsmith.plans.raw import CLEAN_RAW_QUOTES_SQL
+from barsmith.plans.sql_common import EVENT_TIME_SQL
 from barsmith.session import fresh_dir
 from barsmith.sinks.tables import append_table, replace_table
 from barsmith.sources.tables import read_table
@@ -260,3 +262,47 @@ def compute_indicators_incremental(
     target = updates_path or fresh_dir(spark, "processed-updates")
     append_table(out, target)
     return spark.read.parquet(target)
+
+
+# Reference SQL (DuckDB).  The run stamp ``processed_at`` has no fixed value,
+# so these state every other column of the jobs' rows.
+_RAW_ORDER_SQL = (
+    "ORDER BY event_time NULLS FIRST, ingest_at NULLS FIRST, close_price NULLS FIRST, volume NULLS FIRST"
+)
+
+INDICATOR_ROWS_SQL = f"""
+WITH t AS (SELECT symbol, {EVENT_TIME_SQL} AS event_time, ingest_at, close_price, volume FROM raw_quotes)
+SELECT symbol, event_time, close_price, volume,
+       avg(close_price) OVER (PARTITION BY symbol {_RAW_ORDER_SQL} ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS sma_5,
+       avg(close_price) OVER (PARTITION BY symbol {_RAW_ORDER_SQL} ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS sma_20,
+       stddev_samp(close_price) OVER (PARTITION BY symbol {_RAW_ORDER_SQL} ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS volatility
+FROM t
+"""
+
+CLEAN_INDICATOR_ROWS_SQL = f"""
+WITH c AS ({CLEAN_RAW_QUOTES_SQL})
+SELECT symbol, event_time, close_price, volume,
+       avg(close_price) OVER (PARTITION BY symbol ORDER BY event_time ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS sma_5,
+       avg(close_price) OVER (PARTITION BY symbol ORDER BY event_time ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS sma_20,
+       stddev_samp(close_price) OVER (PARTITION BY symbol ORDER BY event_time ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS volatility
+FROM c
+"""
+
+TOP_VOLATILE_SYMBOLS_SQL = f"""
+WITH i AS ({CLEAN_INDICATOR_ROWS_SQL}),
+d AS (SELECT *, CAST(timezone('America/New_York', timezone('UTC', event_time)) AS DATE) AS trade_date FROM i),
+c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol, trade_date ORDER BY event_time DESC) AS _rn FROM d)
+      WHERE _rn = 1 AND volatility IS NOT NULL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY trade_date ORDER BY volatility DESC, symbol) AS INTEGER) AS rank FROM c)
+SELECT trade_date, rank, symbol, event_time, close_price, volatility FROM r WHERE rank <= 10
+"""
+
+SMA_CROSSOVERS_SQL = f"""
+WITH i AS ({CLEAN_INDICATOR_ROWS_SQL}),
+s AS (SELECT *, CASE WHEN abs(sma_5 - sma_20) <= 1e-9 * greatest(abs(sma_5), abs(sma_20)) THEN 0
+                     ELSE sign(sma_5 - sma_20) END AS cur FROM i),
+p AS (SELECT *, lag(cur) OVER (PARTITION BY symbol ORDER BY event_time) AS prev FROM s)
+SELECT symbol, event_time, CASE WHEN prev <= 0 AND cur > 0 THEN 'up' ELSE 'down' END AS direction,
+       close_price, sma_5, sma_20
+FROM p WHERE (prev <= 0 AND cur > 0) OR (prev >= 0 AND cur < 0)
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.operators import raw as R
+from barsmith.plans.sql_common import COLLAPSED_BARS_SQL, EVENT_TIME_SQL, utc
 from barsmith.sources.tables import read_table
 
 
@@ -64,3 +65,74 @@ def record_time_offset_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reconcile_raw_with_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw quotes checked against the provider's bar of the same minute."""
     return R.reconcile_with_bars(_raw(spark, tables_dir), read_table(spark, tables_dir, "minute_bars"))
+
+
+# Reference SQL (DuckDB) for the jobs above.
+_TYPED_RAW_SQL = f"SELECT *, {EVENT_TIME_SQL} AS event_time FROM raw_quotes"
+
+CLEAN_RAW_QUOTES_SQL = f"""
+WITH t AS ({_TYPED_RAW_SQL})
+SELECT symbol, event_time, open_price, high_price, low_price, close_price, volume,
+       {utc("ingest_at")} AS ingest_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, event_time ORDER BY ingest_at DESC,
+      close_price DESC NULLS LAST, volume DESC NULLS LAST, open_price DESC NULLS LAST,
+      high_price DESC NULLS LAST, low_price DESC NULLS LAST) AS _rn
+  FROM t WHERE symbol IS NOT NULL AND event_time IS NOT NULL
+    AND close_price IS NOT NULL AND NOT isnan(close_price)) WHERE _rn = 1
+"""
+
+RAW_QUALITY_REPORT_SQL = f"""
+WITH t AS ({_TYPED_RAW_SQL})
+SELECT symbol, count(*) AS rows, count(*) FILTER (WHERE event_time IS NULL) AS bad_time,
+       count(*) FILTER (WHERE close_price IS NULL) AS null_close,
+       count(*) FILTER (WHERE isnan(close_price)) AS nan_close,
+       count(*) FILTER (WHERE volume IS NULL) AS null_volume,
+       count(*) - count(DISTINCT (symbol, record_time, open_price, high_price, low_price, close_price, volume, ingest_at)) AS exact_copies,
+       count(event_time) - count(DISTINCT event_time) AS repeated_times
+FROM t GROUP BY symbol
+"""
+
+DUPLICATE_RAW_ROWS_SQL = f"""
+WITH t AS ({_TYPED_RAW_SQL})
+SELECT symbol, event_time, count(*) AS copies, {utc("min(ingest_at)")} AS first_ingest_at,
+       {utc("max(ingest_at)")} AS last_ingest_at, count(DISTINCT close_price) AS distinct_closes
+FROM t WHERE symbol IS NOT NULL AND event_time IS NOT NULL
+GROUP BY symbol, event_time HAVING count(*) >= 2
+"""
+
+LATE_RAW_ROWS_SQL = f"""
+WITH t AS ({_TYPED_RAW_SQL} WHERE symbol IS NOT NULL),
+r AS (SELECT * FROM t WHERE event_time IS NOT NULL),
+m AS (SELECT *, max(event_time) OVER (PARTITION BY symbol ORDER BY epoch_us(ingest_at)
+        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest FROM r)
+SELECT symbol, event_time, {utc("ingest_at")} AS ingest_at, close_price,
+       (epoch_us(newest) - epoch_us(event_time)) / 1e6 AS lateness_seconds
+FROM m WHERE newest > event_time
+"""
+
+FLUSH_COUNTS_SQL = f"""
+SELECT {utc("ingest_at")} AS ingest_at, count(*) AS rows, count(DISTINCT symbol) AS symbols
+FROM raw_quotes GROUP BY raw_quotes.ingest_at
+"""
+
+RECORD_TIME_OFFSET_AUDIT_SQL = f"""
+WITH c AS (SELECT record_time, count(*) AS rows FROM raw_quotes GROUP BY record_time),
+p AS (SELECT *, {EVENT_TIME_SQL} AS inst,
+             try_strptime(substr(record_time, 1, 19) || '+00:00', '%Y-%m-%d %H:%M:%S%z') AT TIME ZONE 'UTC' AS wall
+      FROM c),
+i AS (SELECT record_time, rows, CASE
+        WHEN record_time IS NULL THEN 'null'
+        WHEN inst IS NULL THEN 'unparseable'
+        WHEN (timezone('America/New_York', timezone('UTC', inst))) <> wall THEN 'wrong_offset' END AS issue
+      FROM p)
+SELECT record_time, issue, rows FROM i WHERE issue IS NOT NULL
+"""
+
+RECONCILE_RAW_WITH_BARS_SQL = f"""
+WITH t AS ({_TYPED_RAW_SQL}), c AS ({COLLAPSED_BARS_SQL})
+SELECT t.symbol, t.event_time, {utc("t.ingest_at")} AS ingest_at, t.close_price, c.close AS bar_close,
+       coalesce(t.open_price = c.open AND t.high_price = c.high AND t.low_price = c.low
+                AND t.close_price = c.close, false) AS price_match,
+       coalesce(t.volume = c.volume, false) AS volume_match
+FROM t JOIN c ON t.symbol = c.symbol AND t.event_time = {utc("c.event_time")}
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barsmith.operators import ticks as T
 from barsmith.operators.asof import asof_join
 from barsmith.operators.bars import collapse_bars
+from barsmith.plans.sql_common import COLLAPSED_BARS_SQL, utc
 from barsmith.sources.tables import read_table
 
 
@@ -53,3 +54,51 @@ def ticks_asof_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reconcile_ticks_with_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tick-built bars against the provider's bars of the same minute."""
     return T.reconcile_with_bars(_ticks(spark, tables_dir), read_table(spark, tables_dir, "minute_bars"))
+
+
+# Reference SQL (DuckDB) for the jobs above.
+_DEDUP_TICKS_SQL = "SELECT DISTINCT seq, symbol, event_time, price, size FROM ticks"
+
+DEDUP_TICKS_SQL = f"""
+SELECT seq, symbol, {utc("event_time")} AS event_time, price, size FROM ({_DEDUP_TICKS_SQL})
+"""
+
+
+def _ohlcv_sql(width: str) -> str:
+    return f"""
+SELECT symbol, {utc(f"time_bucket(INTERVAL {width}, event_time, TIMESTAMPTZ '1970-01-01 00:00:00+00')")} AS window_start,
+       arg_min(price, (event_time, seq)) AS open, max(price) AS high, min(price) AS low,
+       arg_max(price, (event_time, seq)) AS close, sum(size) AS volume, count(*) AS trades
+FROM ({_DEDUP_TICKS_SQL}) GROUP BY ALL
+"""
+
+
+OHLCV_BARS_SQL = _ohlcv_sql("1 MINUTE")
+OHLCV_BARS_HOURLY_SQL = _ohlcv_sql("1 HOUR")
+
+TICK_INDICATORS_SQL = f"""
+WITH b AS ({OHLCV_BARS_SQL})
+SELECT symbol, window_start, close, volume,
+       avg(close) OVER (PARTITION BY symbol ORDER BY window_start ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS sma_5,
+       avg(close) OVER (PARTITION BY symbol ORDER BY window_start ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS sma_20,
+       stddev_samp(close) OVER (PARTITION BY symbol ORDER BY window_start ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS volatility
+FROM b
+"""
+
+TICKS_ASOF_BARS_SQL = f"""
+WITH t AS ({_DEDUP_TICKS_SQL}),
+c AS (SELECT symbol, event_time AS bar_time, event_time + INTERVAL 1 MINUTE AS complete_at, close
+      FROM ({COLLAPSED_BARS_SQL}))
+SELECT t.seq, t.symbol, {utc("t.event_time")} AS event_time, t.price,
+       {utc("c.bar_time")} AS bar_time, c.close AS bar_close
+FROM t ASOF LEFT JOIN c ON t.symbol = c.symbol AND t.event_time >= c.complete_at
+"""
+
+RECONCILE_TICKS_WITH_BARS_SQL = f"""
+WITH t AS ({OHLCV_BARS_SQL}), c AS ({COLLAPSED_BARS_SQL})
+SELECT t.symbol, t.window_start, t.high AS tick_high, t.low AS tick_low, t.volume AS tick_volume, t.trades,
+       c.high AS bar_high, c.low AS bar_low, c.volume AS bar_volume,
+       coalesce(CASE WHEN isnan(t.high) OR isnan(t.low) OR isnan(c.high) OR isnan(c.low) THEN false
+                     ELSE t.low >= c.low AND t.high <= c.high END, false) AS inside
+FROM t JOIN c ON t.symbol = c.symbol AND t.window_start = {utc("c.event_time")}
+"""

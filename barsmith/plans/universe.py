@@ -62,3 +62,43 @@ def refresh_universe(spark: SparkSession, tables_dir: str, out_dir: str | None =
     for row in saved.orderBy("page_id").toLocalIterator():
         log.info("page %s: saved %s symbols", row["page_id"], row["count"])
     return symbols
+
+
+# Reference SQL (DuckDB) for the jobs above.
+_LISTED_SQL = (
+    "SELECT line_no, regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS symbol FROM universe_lines"
+)
+
+SYMBOLS_WITHOUT_DATA_SQL = f"""
+SELECT symbol, count(*) AS listings, min(line_no) AS first_line_no
+FROM ({_LISTED_SQL}) WHERE length(symbol) > 0
+  AND symbol NOT IN (SELECT DISTINCT symbol FROM minute_bars WHERE symbol IS NOT NULL)
+GROUP BY symbol
+"""
+
+UNIVERSE_LINES_AUDIT_SQL = """
+WITH b AS (SELECT line_no, line, regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS t FROM universe_lines),
+f AS (SELECT t, min(line_no) AS first_no FROM b WHERE length(t) > 0 GROUP BY t),
+k AS (SELECT DISTINCT symbol FROM minute_bars),
+j AS (SELECT b.*, f.first_no, k.symbol IS NOT NULL AS known FROM b LEFT JOIN f USING (t) LEFT JOIN k ON k.symbol = b.t),
+i AS (
+  SELECT line_no, line, 'blank' AS issue FROM j WHERE length(t) = 0
+  UNION ALL SELECT line_no, line, 'padded' FROM j WHERE length(t) > 0 AND t <> line
+  UNION ALL SELECT line_no, line, 'lower_case' FROM j WHERE regexp_matches(t, '[a-z]')
+  UNION ALL SELECT line_no, line, 'repeated' FROM j WHERE length(t) > 0 AND first_no < line_no
+  UNION ALL SELECT line_no, line, 'unknown' FROM j WHERE length(t) > 0 AND NOT known)
+SELECT * FROM i
+"""
+
+SYMBOL_COVERAGE_SQL = f"""
+WITH l AS (SELECT DISTINCT symbol FROM ({_LISTED_SQL}) WHERE length(symbol) > 0),
+b AS (SELECT symbol, count(DISTINCT event_time) AS bars, min(event_time) AS first_bar, max(event_time) AS last_bar
+      FROM minute_bars WHERE symbol IS NOT NULL GROUP BY symbol),
+r AS (SELECT symbol, count(*) AS raw_rows FROM raw_quotes WHERE symbol IS NOT NULL GROUP BY symbol),
+t AS (SELECT symbol, count(DISTINCT seq) AS trades FROM ticks WHERE symbol IS NOT NULL GROUP BY symbol),
+s AS (SELECT symbol FROM l UNION SELECT symbol FROM b UNION SELECT symbol FROM r UNION SELECT symbol FROM t)
+SELECT s.symbol, l.symbol IS NOT NULL AS listed, coalesce(b.bars, 0) AS bars,
+       b.first_bar AT TIME ZONE 'UTC' AS first_bar, b.last_bar AT TIME ZONE 'UTC' AS last_bar,
+       coalesce(r.raw_rows, 0) AS raw_rows, coalesce(t.trades, 0) AS trades
+FROM s LEFT JOIN l USING (symbol) LEFT JOIN b USING (symbol) LEFT JOIN r USING (symbol) LEFT JOIN t USING (symbol)
+"""
