@@ -18,9 +18,10 @@ BAR_VALUES = ("open", "high", "low", "close", "volume")
 
 
 def collapse_bars(bars: DataFrame) -> DataFrame:
-    """One bar per (symbol, event_time): the version with the latest ``fetched_at``."""
+    """One bar per (symbol, event_time): the version with the latest ``fetched_at``
+    (a tie goes to the larger volume, as a revision only raises it)."""
     latest = F.max_by(
-        F.struct(*[F.col(c) for c in (*BAR_VALUES, "fetched_at")]), F.col("fetched_at")
+        F.struct(*[F.col(c) for c in (*BAR_VALUES, "fetched_at")]), F.struct(F.col("fetched_at"), F.col("volume").isNotNull(), F.col("volume"))
     )
     return (
         bars.groupBy("symbol", "event_time")
@@ -32,7 +33,10 @@ def collapse_bars(bars: DataFrame) -> DataFrame:
 def latest_bar(bars: DataFrame) -> DataFrame:
     """Each symbol's newest bar: greatest event_time, then latest fetched_at."""
     cols = ("event_time", *BAR_VALUES, "fetched_at")
-    newest = F.max_by(F.struct(*cols), F.struct("event_time", "fetched_at"))
+    newest = F.max_by(
+        F.struct(*cols),
+        F.struct(F.col("event_time"), F.col("fetched_at"), F.col("volume").isNotNull(), F.col("volume")),
+    )
     return bars.groupBy("symbol").agg(newest.alias("b")).select(
         "symbol", *[F.col(f"b.{c}").alias(c) for c in cols]
     )
@@ -48,11 +52,12 @@ def latest_session_bars(bars: DataFrame) -> DataFrame:
 
 
 def _ohlcv_aggs(time_col: str = "event_time") -> list[Column]:
+    # open/close come from the earliest/latest bar that has one (NULLs are ignored).
     return [
-        F.min_by("open", time_col).alias("open"),
+        F.min_by("open", F.when(F.col("open").isNotNull(), F.col(time_col))).alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
-        F.max_by("close", time_col).alias("close"),
+        F.max_by("close", F.when(F.col("close").isNotNull(), F.col(time_col))).alias("close"),
         F.sum("volume").alias("volume"),
         F.count(F.lit(1)).alias("bars"),
     ]

@@ -37,10 +37,10 @@ def ohlcv_bars(ticks: DataFrame, seconds: int = 60) -> DataFrame:
         .withColumn("window_start", floor_to("event_time", seconds))
         .groupBy("symbol", "window_start")
         .agg(
-            F.min_by("price", order).alias("open"),
+            F.min_by("price", F.when(F.col("price").isNotNull(), order)).alias("open"),
             F.max("price").alias("high"),
             F.min("price").alias("low"),
-            F.max_by("price", order).alias("close"),
+            F.max_by("price", F.when(F.col("price").isNotNull(), order)).alias("close"),
             F.sum("size").alias("volume"),
             F.count(F.lit(1)).alias("trades"),
         )

@@ -19,7 +19,7 @@ SELECT symbol, event_time, b.open AS open, b.high AS high, b.low AS low, b.close
        b.volume AS volume, b.fetched_at AS fetched_at FROM (
   SELECT symbol, event_time,
          arg_max({'open': open, 'high': high, 'low': low, 'close': close, 'volume': volume,
-                  'fetched_at': fetched_at}, fetched_at) AS b
+                  'fetched_at': fetched_at}, (fetched_at, volume IS NOT NULL, volume)) AS b
   FROM minute_bars GROUP BY symbol, event_time)
 """
 

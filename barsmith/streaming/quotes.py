@@ -30,7 +30,10 @@ def newest_bars(bars: DataFrame) -> DataFrame:
 
     A bar older than the symbol's current newest bar does not replace it.
     """
-    newest = F.max_by(F.struct(*BAR_COLS), F.struct("event_time", "fetched_at"))
+    newest = F.max_by(
+        F.struct(*BAR_COLS),
+        F.struct(F.col("event_time"), F.col("fetched_at"), F.col("volume").isNotNull(), F.col("volume")),
+    )
     return bars.groupBy("symbol").agg(newest.alias("b")).select(
         "symbol", *[F.col(f"b.{c}").alias(c) for c in BAR_COLS]
     )
