@@ -52,15 +52,17 @@ def universe_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_universe(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extract each page's symbol list and write it as a text file per page.
 
-    Each page's file is replaced, one symbol per line in table order; the
-    number of symbols saved per page is logged.  Returns the extracted rows.
+    Each page's file (``out_dir/symbols/page_id=<id>``) is replaced, one symbol
+    per line in table order; the number of symbols saved per page is written
+    to ``out_dir/saved_counts`` from the files just written.  Returns the
+    extracted rows.
     """
     symbols = U.page_symbols(read_table(spark, tables_dir, "constituent_pages"))
     target = out_dir or fresh_dir(spark, "universe")
-    write_symbol_files(symbols, target)
-    saved = spark.read.text(target).groupBy(F.col("page_id")).count()
-    for row in saved.orderBy("page_id").toLocalIterator():
-        log.info("page %s: saved %s symbols", row["page_id"], row["count"])
+    write_symbol_files(symbols, f"{target}/symbols")
+    saved = spark.read.text(f"{target}/symbols").groupBy("page_id").agg(F.count(F.lit(1)).alias("symbols"))
+    saved.write.mode("overwrite").parquet(f"{target}/saved_counts")
+    log.info("symbol lists written under %s", target)
     return symbols
 
 
