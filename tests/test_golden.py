@@ -215,3 +215,14 @@ def test_html_tables(spark):
     assert rows[(1, 4)] == {"Symbol": "NA"}
     syms = sorted((r.page_id, r.position, r.symbol) for r in page_symbols(pages).collect())
     assert syms == [(1, 1, "BRK-B"), (1, 2, "AAA"), (1, 4, "NA"), (2, 1, "XX-A")]
+
+
+def test_symbol_file_round_trip(spark, tmp_path):
+    from barsmith.sinks.text import write_symbol_files
+    from barsmith.sources.text import read_symbol_file
+
+    rows = spark.createDataFrame([(7, 2, "BBB"), (7, 1, "AAA"), (7, 3, "AAA")], "page_id bigint, position int, symbol string")
+    write_symbol_files(rows, str(tmp_path / "lists"))
+    lines = read_symbol_file(spark, str(tmp_path / "lists" / "page_id=7"))
+    assert [(r.line_no, r.line) for r in lines.orderBy("line_no").collect()] == [(1, "AAA"), (2, "BBB"), (3, "AAA")]
+    assert read_symbol_file(spark, str(tmp_path / "missing.txt")).count() == 0
