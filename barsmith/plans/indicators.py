@@ -209,35 +209,37 @@ def compute_indicators_incremental(
     spark: SparkSession,
     tables_dir: str,
     cutoff: dt.datetime = INCREMENTAL_CUTOFF,
-    updates_path: str | None = None,
+    processed_path: str | None = None,
 ) -> DataFrame:
     """Indicator rows for raw rows ingested after ``cutoff``, plus older rows
     whose values change because late rows entered their frames (``revised``).
 
     Values follow the full-table job.  Old rows are compared with their values
-    over the rows ingested up to ``cutoff``; tied copies are matched by their
-    position among equal rows.
+    over the rows ingested up to ``cutoff`` (what the processed table held);
+    tied copies are matched by their position among equal rows.  The
+    processed table then gets the new rows and the revised rows in place of
+    their previous versions.  Without ``processed_path`` the table as of the
+    cutoff is first built in a fresh folder.  Returns the changed rows.
     """
+    stamp = F.lit(_run_time(spark)).cast("timestamp")
     typed = normalize_raw(read_table(spark, tables_dir, "raw_quotes")).select(
         "symbol", "event_time", "ingest_at", "close_price", "volume"
     )
     tie = Window.partitionBy("symbol", *RAW_ORDER_COLS).orderBy(F.lit(1))
     typed = typed.withColumn("_dup", F.row_number().over(tie))
     order = [*RAW_ORDER_COLS, "_dup"]
+    stats = ("sma_5", "sma_20", "volatility")
     full = add_moving_stats(typed, "close_price", order_cols=order)
     old_rows = typed.filter(F.col("ingest_at") <= F.lit(cutoff))
     old = add_moving_stats(old_rows, "close_price", order_cols=order).select(
-        "symbol",
-        *RAW_ORDER_COLS,
-        "_dup",
-        *[F.col(c).alias(f"_old_{c}") for c in ("sma_5", "sma_20", "volatility")],
+        "symbol", *RAW_ORDER_COLS, "_dup", *[F.col(c).alias(f"_old_{c}") for c in stats]
     )
     key = ["symbol", *RAW_ORDER_COLS, "_dup"]
     cond = None
     for c in key:
         e = full[c].eqNullSafe(old[c])
         cond = e if cond is None else cond & e
-    j = full.join(old, cond, "left").select(full["*"], *[old[f"_old_{c}"] for c in ("sma_5", "sma_20", "volatility")])
+    j = full.join(old, cond, "left").select(full["*"], *[old[f"_old_{c}"] for c in stats])
 
     def differs(c: str) -> Column:
         a, b = F.col(c), F.col(f"_old_{c}")
@@ -248,20 +250,46 @@ def compute_indicators_incremental(
 
     is_new = F.col("ingest_at") > F.lit(cutoff)
     revised = ~is_new & (differs("sma_5") | differs("sma_20") | differs("volatility"))
-    out = j.filter(is_new | revised).select(
-        "symbol",
-        "event_time",
-        "close_price",
-        "volume",
-        "sma_5",
-        "sma_20",
-        "volatility",
-        "ingest_at",
-        (~is_new).alias("revised"),
+    changes = j.filter(is_new | revised).select(
+        "symbol", "event_time", "close_price", "volume", *stats,
+        *[f"_old_{c}" for c in stats], "ingest_at", (~is_new).alias("revised"),
     )
-    target = updates_path or fresh_dir(spark, "processed-updates")
-    append_table(out, target)
-    return spark.read.parquet(target)
+
+    target = processed_path or fresh_dir(spark, "processed-incremental")
+    if processed_path is None:
+        as_of_cutoff = old.select(
+            "symbol", "event_time", "close_price", "volume",
+            *[F.col(f"_old_{c}").alias(c) for c in stats], stamp.alias("processed_at"),
+        )
+        append_table(as_of_cutoff, target)
+    work = fresh_dir(spark, "incremental-changes")
+    changes.write.parquet(work)
+    changes = spark.read.parquet(work)
+    replace_table(merge_revisions(spark.read.parquet(target), changes, stamp), target)
+    return changes.select(
+        "symbol", "event_time", "close_price", "volume", *stats, "ingest_at", "revised"
+    )
+
+
+def merge_revisions(processed: DataFrame, changes: DataFrame, stamp: Column) -> DataFrame:
+    """Processed rows with revised rows swapped for their new values and new
+    rows added.  Equal stored rows are matched one to one by occurrence."""
+    stats = ("sma_5", "sma_20", "volatility")
+    value_cols = ["symbol", "event_time", "close_price", "volume", *stats]
+    occ = Window.partitionBy(*value_cols).orderBy(F.lit(1))
+    stored = processed.withColumn("_occ", F.row_number().over(occ))
+    previous = (
+        changes.filter("revised")
+        .select("symbol", "event_time", "close_price", "volume", *[F.col(f"_old_{c}").alias(c) for c in stats])
+        .withColumn("_occ", F.row_number().over(occ))
+    )
+    cond = None
+    for c in [*value_cols, "_occ"]:
+        e = stored[c].eqNullSafe(previous[c])
+        cond = e if cond is None else cond & e
+    kept = stored.join(previous, cond, "left_anti").drop("_occ")
+    fresh = changes.select(*value_cols, stamp.alias("processed_at"))
+    return kept.unionByName(fresh)
 
 
 # Reference SQL (DuckDB).  The run stamp ``processed_at`` has no fixed value,

@@ -231,3 +231,19 @@ def test_refresh_universe_and_changes(spark, sf_mid):
     assert got and all("." not in r.symbol and r.symbol for r in got)
     changes = universe.universe_changes(spark, sf_mid).collect()
     assert all(c.change in ("added", "removed") for c in changes)
+
+
+def test_incremental_merge_leaves_full_table(spark, sf_mid, tmp_path):
+    from compare import assert_same, duck
+
+    target = str(tmp_path / "processed")
+    indicators.compute_indicators_incremental(spark, sf_mid, processed_path=None)
+    old = spark.read.parquet(os.path.join(sf_mid, "raw_quotes.parquet")).filter(
+        F.col("ingest_at") <= F.lit(indicators.INCREMENTAL_CUTOFF)
+    )
+    from barsmith.operators.indicators import raw_indicators
+
+    raw_indicators(old, F.current_timestamp()).write.parquet(target)
+    indicators.compute_indicators_incremental(spark, sf_mid, processed_path=target)
+    merged = spark.read.parquet(target).drop("processed_at")
+    assert_same(merged, duck(sf_mid), indicators.INDICATOR_ROWS_SQL)
