@@ -39,7 +39,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from barsmith.operators.rolling import time_bucket
+from barsmith.operators.rolling import BUCKET_WIDTH, time_bucket, width_bucket, with_bucket_width
 
 PERIOD = 14
 
@@ -59,14 +59,15 @@ def add_rsi(
     value: str,
     series_cols: Sequence[str],
     order_cols: Sequence[str],
-    bucket_seconds: int = 3600,
+    bucket_seconds: int | None = None,
     period: int = PERIOD,
     out_col: str = "rsi_14",
 ) -> DataFrame:
     """Adds ``out_col``: Wilder RSI of ``value`` per series in ``order_cols`` order
     (ascending, NULL first, NaN above numbers).
 
-    The first order column is the series' time (it defines the buckets).
+    The first order column is the series' time (it defines the buckets, whose
+    width follows each series' density unless ``bucket_seconds`` fixes it).
     """
     series_cols = list(series_cols)
     order_cols = list(order_cols)
@@ -75,7 +76,11 @@ def add_rsi(
         fallback = order_cols[1]
     group = [*series_cols, "_b"]
 
-    rows = df.withColumn("_b", time_bucket(order_cols[0], bucket_seconds, fallback))
+    if bucket_seconds is None:
+        rows = with_bucket_width(df, series_cols, order_cols[0])
+        rows = rows.withColumn("_b", width_bucket(order_cols[0], fallback)).drop(BUCKET_WIDTH)
+    else:
+        rows = df.withColumn("_b", time_bucket(order_cols[0], bucket_seconds, fallback))
     # Position inside the bucket, so the pandas steps need not re-sort
     # (pandas cannot tell a NULL double from a NaN).
     w_pos = Window.partitionBy(*group).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])

@@ -47,7 +47,7 @@ def ohlcv_bars(ticks: DataFrame, seconds: int = 60) -> DataFrame:
     )
 
 
-def tick_indicators(ticks: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
+def tick_indicators(ticks: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """One-minute bars from prints with 5/20-bar mean close and 5-bar volatility.
 
     Minutes without prints are absent, so frames count bars, not minutes.

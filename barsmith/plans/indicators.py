@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.times import eastern_date
 from barsmith.operators.indicators import (
-    DEFAULT_BUCKET_SECONDS,
     RAW_ORDER_COLS,
     add_moving_stats,
     normalize_raw,
     raw_indicators,
 )
 from barsmith.operators.raw import clean_raw
-from barsmith.operators.rolling import rolling, time_bucket
+from barsmith.operators.rolling import BUCKET_WIDTH, rolling, width_bucket, with_bucket_width
 from barsmith.operators.rsi import add_rsi
 from barsmith.plans.raw import CLEAN_RAW_QUOTES_SQL
 from barsmith.plans.sql_common import EVENT_TIME_SQL
@@ -175,14 +174,14 @@ def sma_crossovers(spark: SparkSession, tables_dir: str) -> DataFrame:
         }
 
     stats = rolling(
-        cleaned,
+        with_bucket_width(cleaned, ["symbol"], "event_time"),
         ["symbol"],
         [F.col("event_time").asc()],
         [F.col("event_time").desc()],
-        time_bucket("event_time", DEFAULT_BUCKET_SECONDS),
+        width_bucket("event_time"),
         20,
         frames,
-    )
+    ).drop(BUCKET_WIDTH)
 
     def sign(a: str, b: str) -> Column:
         d = F.col(a) - F.col(b)

@@ -43,7 +43,7 @@ def _close(a, b):
     return abs(a - b) < 1e-6
 
 
-@pytest.mark.parametrize("bucket_seconds", [60, 3600])
+@pytest.mark.parametrize("bucket_seconds", [60, 3600, None])
 def test_short_frames(spark, bucket_seconds):
     got = _indicators(spark, _raw_rows([10.0, 12.0, 11.0, 15.0, 14.0, 18.0, 17.0]), bucket_seconds)
     want = [

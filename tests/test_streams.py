@@ -51,7 +51,7 @@ def test_ingest_restart_loses_and_repeats_nothing(spark, sf_mid):
         min_size=1,
         max_size=120,
     ),
-    st.sampled_from([60, 600, 3600]),
+    st.sampled_from([60, 600, 3600, None]),
 )
 def test_bucketed_frames_equal_one_window_per_series(spark, rows, bucket):
     base = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
