@@ -100,3 +100,20 @@ def floor_to(ts, seconds: int) -> Column:
     micros = F.unix_micros(_col(ts))
     width = seconds * 1_000_000
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(width)))
+
+
+# 2^64 and 2^63 as DECIMAL(38,0) literals, for packing (time, sequence) keys.
+_TWO_64 = "CAST(18446744073709551616 AS DECIMAL(38,0))"
+_TWO_63 = "CAST(9223372036854775808 AS DECIMAL(38,0))"
+
+
+def time_seq_key(ts, seq) -> Column:
+    """One ``DECIMAL(38,0)`` that orders like the pair (instant, 64-bit sequence).
+
+    ``micros * 2^64 + (seq + 2^63)`` keeps the pair's lexicographic order and
+    fits 38 digits for any instant within a few thousand years.  As a scalar,
+    fixed-width key it lets ``min_by``/``max_by`` run in hash aggregation,
+    where a struct key forces sort-based aggregation.
+    """
+    micros = F.unix_micros(_col(ts)).cast("decimal(38,0)")
+    return micros * F.expr(_TWO_64) + (_col(seq).cast("decimal(38,0)") + F.expr(_TWO_63))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.times import floor_to
+from barsmith.functions.times import floor_to, time_seq_key
 from barsmith.operators.bars import collapse_bars
 from barsmith.operators.indicators import add_moving_stats
 
@@ -20,8 +20,13 @@ TICK_COLS = ("seq", "symbol", "event_time", "price", "size")
 
 
 def dedup_ticks(ticks: DataFrame) -> DataFrame:
-    """One row per ``seq`` (copies are equal in every column)."""
-    return ticks.dropDuplicates(["seq"]).select(*TICK_COLS)
+    """One row per ``seq``.
+
+    Prints that share a ``seq`` are exact copies, so a distinct over the
+    columns keeps one per ``seq``; it plans as a hash aggregation with map-side
+    combining (``dropDuplicates(["seq"])`` would sort-aggregate string buffers).
+    """
+    return ticks.select(*TICK_COLS).distinct()
 
 
 def ohlcv_bars(ticks: DataFrame, seconds: int = 60) -> DataFrame:
@@ -31,7 +36,7 @@ def ohlcv_bars(ticks: DataFrame, seconds: int = 60) -> DataFrame:
     volume is the sum of non-NULL sizes (NULL when all are NULL); trades is
     the number of distinct ``seq``.
     """
-    order = F.struct("event_time", "seq")
+    order = time_seq_key("event_time", "seq")
     return (
         dedup_ticks(ticks)
         .withColumn("window_start", floor_to("event_time", seconds))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith.functions.times import time_seq_key
 from barsmith.schemas import TICKS
 from barsmith.session import fresh_dir
 from barsmith.sources.tables import read_table_stream
@@ -24,7 +25,7 @@ def dedup_tick_stream(ticks: DataFrame) -> DataFrame:
 
 
 def ohlcv_stream(ticks: DataFrame, width: str = "1 minute") -> DataFrame:
-    order = F.struct("event_time", "seq")
+    order = time_seq_key("event_time", "seq")
     return (
         dedup_tick_stream(ticks)
         .groupBy("symbol", F.window("event_time", width).alias("w"))
