@@ -14,10 +14,11 @@ seed).  The series is cut into time buckets:
 1. per bucket: usable-close count and last usable close (built-in aggregates),
    then per series, over that small table, the count before each bucket and
    the last close before it;
-2. per bucket (pandas, with that context): the bucket's own ``A`` and ``B``;
+2. per bucket (one sorted pandas pass, with that context): the recurrence
+   from a zero state, giving every row its local ``A`` and ``B``;
 3. per series over the bucket table (one row per bucket): compose the maps to
    get each bucket's incoming (G, L);
-4. per bucket (pandas): run the recurrence from the incoming state.
+4. per row, in Spark: ``G = A * G_in + B_G``, likewise L, and the RSI.
 
 No task holds more than one bucket of one series, and the result equals
 the sequential computation up to floating-point association.
@@ -31,6 +32,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -62,12 +64,15 @@ def add_rsi(
     bucket_seconds: int | None = None,
     period: int = PERIOD,
     out_col: str = "rsi_14",
+    checkpoint_dir: str | None = None,
 ) -> DataFrame:
     """Adds ``out_col``: Wilder RSI of ``value`` per series in ``order_cols`` order
     (ascending, NULL first, NaN above numbers).
 
     The first order column is the series' time (it defines the buckets, whose
     width follows each series' density unless ``bucket_seconds`` fixes it).
+    With ``checkpoint_dir`` the per-row pass is written there once instead of
+    being recomputed for its two consumers.
     """
     series_cols = list(series_cols)
     order_cols = list(order_cols)
@@ -77,8 +82,10 @@ def add_rsi(
     group = [*series_cols, "_b"]
 
     if bucket_seconds is None:
-        rows = with_bucket_width(df, series_cols, order_cols[0])
-        rows = rows.withColumn("_b", width_bucket(order_cols[0], fallback)).drop(BUCKET_WIDTH)
+        rows = df if BUCKET_WIDTH in df.columns else with_bucket_width(df, series_cols, order_cols[0])
+        rows = rows.withColumn("_b", width_bucket(order_cols[0], fallback))
+        if BUCKET_WIDTH not in df.columns:
+            rows = rows.drop(BUCKET_WIDTH)
     else:
         rows = df.withColumn("_b", time_bucket(order_cols[0], bucket_seconds, fallback))
     # Position inside the bucket, so the pandas steps need not re-sort
@@ -101,50 +108,58 @@ def add_rsi(
     )
     with_ctx = _join_on(rows, context, group)
 
-    # 2. Each bucket's affine map from a zero incoming state.  Buckets are
-    # scanned in one sorted pass per partition (many buckets per Arrow batch).
+    # 2. One sorted pass per partition runs the recurrence of every bucket from
+    # a zero incoming state.  Each usable row gets its local coefficients:
+    # G_row = A_row * G_in + BG_row (likewise L) with A_row = a^past_row.
     key_fields = [df.schema[c] for c in series_cols]
     nkeys = len(series_cols)
-    map_schema = StructType(
+    local_schema = StructType(
         key_fields
         + [
             StructField("_b", LongType()),
+            StructField("_pos", IntegerType()),
             StructField("_past", LongType()),
             StructField("_bg", DoubleType()),
             StructField("_bl", DoubleType()),
+            StructField("_ready", BooleanType()),
+            StructField("_last", BooleanType()),
         ]
     )
 
-    def bucket_maps(batches):
+    def local_pass(batches):
         acc = _Accumulator(period)
-        out_rows = []
+        pending = None
         for pdf in batches:
+            out = []
             for rec in pdf.itertuples(index=False, name=None):
                 grp = rec[: nkeys + 1]
                 if acc.group != grp:
-                    if acc.group is not None:
-                        out_rows.append((*acc.group, acc.past, acc.g, acc.lo))
-                    acc.start(grp, rec[nkeys + 2], rec[nkeys + 3], 0.0, 0.0)
-                acc.push(rec[nkeys + 1])
-            if len(out_rows) >= 10_000:
-                yield pd.DataFrame(out_rows, columns=map_schema.names)
-                out_rows = []
-        if acc.group is not None:
-            out_rows.append((*acc.group, acc.past, acc.g, acc.lo))
-        if out_rows:
-            yield pd.DataFrame(out_rows, columns=map_schema.names)
-
-    scan_cols = [*group, "_x", "_count_before", "_prev_close"]
-    maps = (
-        with_ctx.select(*group, "_pos", *scan_cols[len(group):])
+                    if pending is not None:
+                        out.append((*pending[:-1], True))
+                        pending = None
+                    acc.start(grp, rec[nkeys + 3], rec[nkeys + 4], 0.0, 0.0)
+                ready = acc.push(rec[nkeys + 2]) is not None
+                if pending is not None:
+                    out.append(pending)
+                pending = (*grp, rec[nkeys + 1], acc.past, acc.g, acc.lo, ready, False)
+            if out:
+                yield pd.DataFrame(out, columns=local_schema.names)
+        if pending is not None:
+            yield pd.DataFrame([(*pending[:-1], True)], columns=local_schema.names)
+
+    local = (
+        with_ctx.select(*group, "_pos", "_x", "_count_before", "_prev_close")
         .repartition(*group)
         .sortWithinPartitions(*group, "_pos")
-        .select(*scan_cols)
-        .mapInPandas(bucket_maps, map_schema)
+        .mapInPandas(local_pass, local_schema)
     )
+    if checkpoint_dir is not None:
+        # Written once, read by both the bucket composition and the final join.
+        local.write.parquet(checkpoint_dir)
+        local = df.sparkSession.read.parquet(checkpoint_dir)
 
-    # 3. Compose the maps along each series: incoming (G, L) per bucket.  The
-    # bucket table has one row per (series, bucket).
+    # 3. Compose the bucket maps along each series: incoming (G, L) per bucket.
+    # The bucket table has one row per (series, bucket).
     state_schema = StructType(
         key_fields
         + [
@@ -172,44 +187,33 @@ def add_rsi(
                 yield pd.DataFrame(rows, columns=state_schema.names)
 
     states = (
-        maps.repartition(*series_cols)
+        local.filter("_last")
+        .select(*group, "_past", "_bg", "_bl")
+        .repartition(*series_cols)
         .sortWithinPartitions(*series_cols, "_b")
         .mapInPandas(compose, state_schema)
     )
 
-    # 4. The recurrence per bucket from its incoming state.  Only positions
-    # and results pass through pandas; the rows themselves stay in Spark.
-    out_schema = StructType(
-        key_fields
-        + [
-            StructField("_b", LongType()),
-            StructField("_pos", IntegerType()),
-            StructField(out_col, DoubleType(), True),
-        ]
+    # 4. Each row's averages from its bucket's incoming state, in Spark.
+    per_row = _join_on(local.filter("_ready"), states, group)
+    g = F.pow(F.lit(a), F.col("_past")) * F.col("_g_in") + F.col("_bg")
+    lo = F.pow(F.lit(a), F.col("_past")) * F.col("_l_in") + F.col("_bl")
+    rsi = F.when(g + lo == 0, F.lit(50.0)).otherwise(F.lit(100.0) * g / (g + lo))
+    results = per_row.select(*group, "_pos", rsi.alias(out_col))
+    joined = rows.join(
+        results.select(*[F.col(c).alias(f"_r_{c}") for c in group], F.col("_pos").alias("_r__pos"), out_col),
+        _null_safe([*group, "_pos"]),
+        "left",
     )
+    return joined.drop(*[f"_r_{c}" for c in [*group, "_pos"]]).drop("_b", "_pos", "_x")
 
-    def run(batches):
-        acc = _Accumulator(period)
-        for pdf in batches:
-            rows = []
-            for rec in pdf.itertuples(index=False, name=None):
-                grp = rec[: nkeys + 1]
-                if acc.group != grp:
-                    acc.start(grp, rec[nkeys + 3], rec[nkeys + 4], rec[nkeys + 5], rec[nkeys + 6])
-                rows.append((*grp, rec[nkeys + 1], acc.push(rec[nkeys + 2])))
-            if rows:
-                yield pd.DataFrame(rows, columns=out_schema.names)
 
-    inputs = _join_on(
-        with_ctx.select(*group, "_pos", "_x", "_count_before", "_prev_close"), states, group
-    )
-    results = (
-        inputs.repartition(*group)
-        .sortWithinPartitions(*group, "_pos")
-        .select(*group, "_pos", "_x", "_count_before", "_prev_close", "_g_in", "_l_in")
-        .mapInPandas(run, out_schema)
-    )
-    return _join_on(rows, results, [*group, "_pos"]).drop("_b", "_pos", "_x")
+def _null_safe(cols):
+    cond = None
+    for c in cols:
+        e = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
+        cond = e if cond is None else cond & e
+    return cond
 
 
 class _Accumulator:

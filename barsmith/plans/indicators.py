@@ -77,9 +77,9 @@ def rsi(spark: SparkSession, tables_dir: str) -> DataFrame:
     typed = normalize_raw(read_table(spark, tables_dir, "raw_quotes")).select(
         "symbol", "event_time", "ingest_at", "close_price", "volume"
     )
-    return add_rsi(typed, "close_price", ["symbol"], list(RAW_ORDER_COLS)).select(
-        "symbol", "event_time", "close_price", "rsi_14"
-    )
+    return add_rsi(
+        typed, "close_price", ["symbol"], list(RAW_ORDER_COLS), checkpoint_dir=fresh_dir(spark, "rsi")
+    ).select("symbol", "event_time", "close_price", "rsi_14")
 
 
 def indicators_with_rsi(
@@ -94,8 +94,12 @@ def indicators_with_rsi(
     typed = normalize_raw(read_table(spark, tables_dir, "raw_quotes")).select(
         "symbol", "event_time", "ingest_at", "close_price", "volume"
     )
+    # One bucket plan serves both the frames and the RSI passes.
+    typed = with_bucket_width(typed, ["symbol"], "event_time")
     stats = add_moving_stats(typed, "close_price")
-    rows = add_rsi(stats, "close_price", ["symbol"], list(RAW_ORDER_COLS)).select(
+    rows = add_rsi(
+        stats, "close_price", ["symbol"], list(RAW_ORDER_COLS), checkpoint_dir=fresh_dir(spark, "rsi")
+    ).select(
         "symbol",
         "event_time",
         "close_price",
@@ -119,24 +123,30 @@ def clean_indicators(
     """Indicators over the cleaned raw table (one row per symbol and bar time)."""
     target = processed_path or fresh_dir(spark, "processed-clean")
     stamp = processed_at if processed_at is not None else F.lit(_run_time(spark))
-    rows = clean_indicator_rows(read_table(spark, tables_dir, "raw_quotes")).withColumn(
-        "processed_at", stamp.cast("timestamp")
-    )
+    rows = clean_indicator_rows(
+        read_table(spark, tables_dir, "raw_quotes"), fresh_dir(spark, "cleaned")
+    ).withColumn("processed_at", stamp.cast("timestamp"))
     append_table(rows, target)
     return spark.read.parquet(target).filter(F.col("processed_at") == stamp.cast("timestamp"))
 
 
-def clean_indicator_rows(raw: DataFrame) -> DataFrame:
+def clean_indicator_rows(raw: DataFrame, work_dir: str | None = None) -> DataFrame:
+    """Indicators over the cleaned rows.  With ``work_dir`` the cleaned rows
+    are written there once and read back, so the cleaning shuffle is not
+    repeated by the bucket planning and halo passes."""
     cleaned = clean_raw(raw).select("symbol", "event_time", "close_price", "volume")
+    if work_dir is not None:
+        cleaned.write.parquet(work_dir)
+        cleaned = raw.sparkSession.read.parquet(work_dir)
     stats = add_moving_stats(cleaned, "close_price", order_cols=("event_time",))
     return stats.select("symbol", "event_time", "close_price", "volume", "sma_5", "sma_20", "volatility")
 
 
 def top_volatile_symbols(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
     """Per trading date, the ten symbols with the highest closing 5-row volatility."""
-    rows = clean_indicator_rows(read_table(spark, tables_dir, "raw_quotes")).withColumn(
-        "trade_date", eastern_date("event_time")
-    )
+    rows = clean_indicator_rows(
+        read_table(spark, tables_dir, "raw_quotes"), fresh_dir(spark, "cleaned")
+    ).withColumn("trade_date", eastern_date("event_time"))
     closing = (
         rows.groupBy("symbol", "trade_date")
         .agg(F.max_by(F.struct("event_time", "close_price", "volatility"), "event_time").alias("c"))
@@ -161,9 +171,11 @@ def sma_crossovers(spark: SparkSession, tables_dir: str) -> DataFrame:
     The previous row's averages are frames ending one row earlier, so both
     rows' differences come from one windowed pass (frames reach 20 rows back).
     """
-    cleaned = clean_raw(read_table(spark, tables_dir, "raw_quotes")).select(
+    work = fresh_dir(spark, "cleaned")
+    clean_raw(read_table(spark, tables_dir, "raw_quotes")).select(
         "symbol", "event_time", "close_price"
-    )
+    ).write.parquet(work)
+    cleaned = spark.read.parquet(work)
 
     def frames(w: Window) -> dict[str, Column]:
         return {
