@@ -1,14 +1,11 @@
 """Jobs without a SQL statement, checked against plain Python over the same rows."""
 
 import datetime as dt
-import json
 import math
 import os
 from collections import Counter, defaultdict
 
-import pandas as pd
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from barsmith.functions.messages import classify_one
@@ -205,9 +202,21 @@ def test_approximate_reports_within_bounds(spark, sf_mid):
             exact = math.ceil(q * len(xs))
             ranks = [i + 1 for i, x in enumerate(xs) if x == v]
             assert ranks and min(abs(k - exact) for k in ranks) <= 0.01 * len(xs) + 1
-    eastern = dt.timezone(dt.timedelta(hours=-4))
-    for r in raw.approx_symbols_per_day(spark, sf_mid).collect():
-        assert r.symbols_est > 0 and r.rows > 0
+    from zoneinfo import ZoneInfo
+
+    eastern = ZoneInfo("America/New_York")
+    per_day = defaultdict(set)
+    rows_per_day = Counter()
+    for r in rows:
+        if r["symbol"] is not None:
+            d = r["event_time"].astimezone(eastern).date()
+            per_day[d].add(r["symbol"])
+            rows_per_day[d] += 1
+    got = {r.trade_date: r for r in raw.approx_symbols_per_day(spark, sf_mid).collect()}
+    assert set(got) == set(per_day)
+    for d, r in got.items():
+        assert r.rows == rows_per_day[d]
+        assert abs(r.symbols_est - len(per_day[d])) <= 0.05 * len(per_day[d])
 
 
 def test_replay_round_trip(spark, sf_mid):
