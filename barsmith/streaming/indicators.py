@@ -2,9 +2,9 @@
 
 Spark does not allow row-count frames on streams, so each symbol keeps its
 last 19 closes in state (``applyInPandasWithState``).  Rows are taken in
-arrival order (insert time, then bar time); each new row gets the 5- and
-20-row mean close and the 5-row sample deviation over itself and the kept
-closes.  Memory per symbol is constant; state expires after a symbol has
+arrival order (insert time, then bar time, within each Arrow batch); each new
+row gets the 5- and 20-row mean close and the 5-row sample deviation over
+itself and the kept closes.  Memory per symbol is constant; state expires after a symbol has
 been idle for a week of insert time.
 """
 
@@ -65,36 +65,46 @@ def frame_stats(window: list) -> tuple:
 
 
 def _update(key, pdfs, state):
+    """Feed a symbol's new rows, one Arrow batch at a time, through its window.
+
+    Memory stays at one batch plus the kept closes, however many rows one
+    symbol brings in a micro-batch.  Within a batch rows go by insert time,
+    then bar time.
+    """
     if state.hasTimedOut:
         state.remove()
         return
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    if pdf.empty:
-        return
-    pdf = pdf.sort_values(["_t", "_e"], kind="mergesort").reset_index(drop=True)
     closes = [_num(c) for c in (state.get[0] if state.exists else [])]
-    s5, s20, vol = [], [], []
-    for c in pdf["_c"]:
-        closes.append(_num(c))
-        closes = closes[-LONG:]
-        a, b, v = frame_stats(closes)
-        s5.append(_text(a))
-        s20.append(_text(b))
-        vol.append(_text(v))
-    state.update(([_text(c) for c in closes[-(LONG - 1):]],))
-    state.setTimeoutTimestamp(int(pdf["_t"].max()) // 1000 + IDLE_EXPIRY_MS)
-    yield pd.DataFrame(
-        {
-            "symbol": pdf["symbol"],
-            "_e": pdf["_e"],
-            "_t": pdf["_t"],
-            "_c": pdf["_c"],
-            "volume": pdf["volume"],
-            "_s5": s5,
-            "_s20": s20,
-            "_v": vol,
-        }
-    )
+    newest = None
+    for pdf in pdfs:
+        if pdf.empty:
+            continue
+        pdf = pdf.sort_values(["_t", "_e"], kind="mergesort").reset_index(drop=True)
+        s5, s20, vol = [], [], []
+        for c in pdf["_c"]:
+            closes.append(_num(c))
+            closes = closes[-LONG:]
+            a, b, v = frame_stats(closes)
+            s5.append(_text(a))
+            s20.append(_text(b))
+            vol.append(_text(v))
+        top = int(pdf["_t"].max())
+        newest = top if newest is None else max(newest, top)
+        yield pd.DataFrame(
+            {
+                "symbol": pdf["symbol"],
+                "_e": pdf["_e"],
+                "_t": pdf["_t"],
+                "_c": pdf["_c"],
+                "volume": pdf["volume"],
+                "_s5": s5,
+                "_s20": s20,
+                "_v": vol,
+            }
+        )
+    if newest is not None:
+        state.update(([_text(c) for c in closes[-(LONG - 1):]],))
+        state.setTimeoutTimestamp(newest // 1000 + IDLE_EXPIRY_MS)
 
 
 def indicator_stream(raw: DataFrame, watermark: str = "1 hour") -> DataFrame:
