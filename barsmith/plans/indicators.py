@@ -303,7 +303,7 @@ def merge_revisions(processed: DataFrame, changes: DataFrame, stamp: Column) ->
     return kept.unionByName(fresh)
 
 
-# Reference SQL (DuckDB).  The run stamp ``processed_at`` has no fixed value,
+# DuckDB statements stating the jobs' rows.  The run stamp ``processed_at`` has no fixed value,
 # so these state every other column of the jobs' rows.
 _RAW_ORDER_SQL = (
     "ORDER BY event_time NULLS FIRST, ingest_at NULLS FIRST, close_price NULLS FIRST, volume NULLS FIRST"

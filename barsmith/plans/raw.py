@@ -67,7 +67,7 @@ def reconcile_raw_with_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.reconcile_with_bars(_raw(spark, tables_dir), read_table(spark, tables_dir, "minute_bars"))
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# DuckDB statements stating the results of the jobs above (used by the tests).
 _TYPED_RAW_SQL = f"SELECT *, {EVENT_TIME_SQL} AS event_time FROM raw_quotes"
 
 CLEAN_RAW_QUOTES_SQL = f"""

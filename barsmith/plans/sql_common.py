@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments shared by the reference queries of the jobs.
+"""DuckDB SQL fragments shared by the statements that state the jobs' results.
 
 Each job module keeps, next to its Spark code, a SQL statement that states
 the same result over the stored tables registered as views under their

@@ -56,7 +56,7 @@ def reconcile_ticks_with_bars(spark: SparkSession, tables_dir: str) -> DataFrame
     return T.reconcile_with_bars(_ticks(spark, tables_dir), read_table(spark, tables_dir, "minute_bars"))
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# DuckDB statements stating the results of the jobs above (used by the tests).
 _DEDUP_TICKS_SQL = "SELECT DISTINCT seq, symbol, event_time, price, size FROM ticks"
 
 DEDUP_TICKS_SQL = f"""

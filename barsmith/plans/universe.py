@@ -66,7 +66,7 @@ def refresh_universe(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return symbols
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# DuckDB statements stating the results of the jobs above (used by the tests).
 _LISTED_SQL = (
     "SELECT line_no, regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS symbol FROM universe_lines"
 )

@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark result with a DuckDB reference query."""
+"""Helpers that compare a Spark result with a DuckDB statement of the same result."""
 
 from __future__ import annotations
 

@@ -226,3 +226,21 @@ def test_symbol_file_round_trip(spark, tmp_path):
     lines = read_symbol_file(spark, str(tmp_path / "lists" / "page_id=7"))
     assert [(r.line_no, r.line) for r in lines.orderBy("line_no").collect()] == [(1, "AAA"), (2, "BBB"), (3, "AAA")]
     assert read_symbol_file(spark, str(tmp_path / "missing.txt")).count() == 0
+
+
+def test_append_reruns_and_overwrite_keeps_one_copy(spark, tmp_path):
+    from barsmith.plans.indicators import compute_indicators, compute_indicators_overwrite
+
+    tables = tmp_path / "tables"
+    rows = _raw_rows([10.0, 12.0, 11.0, 15.0, 14.0, 18.0, 17.0])
+    spark.createDataFrame(rows, RAW_QUOTES).write.parquet(str(tables / "raw_quotes.parquet"))
+    appended = str(tmp_path / "processed")
+    compute_indicators(spark, str(tables), processed_path=appended)
+    compute_indicators(spark, str(tables), processed_path=appended)
+    table = spark.read.parquet(appended)
+    assert table.count() == 14 and table.select("processed_at").distinct().count() == 2
+    replaced = str(tmp_path / "replaced")
+    compute_indicators_overwrite(spark, str(tables), processed_path=replaced)
+    compute_indicators_overwrite(spark, str(tables), processed_path=replaced)
+    table = spark.read.parquet(replaced)
+    assert table.count() == 7 and table.select("processed_at").distinct().count() == 1
