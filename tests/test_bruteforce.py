@@ -118,15 +118,20 @@ def test_incremental_matches_two_full_runs(spark, sf_mid):
 def test_message_reject_summary_and_ingest(spark, sf_mid):
     msgs = _table(sf_mid, "quote_messages")
     want = Counter()
-    accepted = 0
+    accepted = Counter()
     for m in msgs:
-        status = classify_one(m["value"])[0]
-        want[(m["timestamp"].astimezone(dt.timezone.utc).date(), status)] += 1
-        accepted += status == "accepted"
+        q = classify_one(m["value"])
+        want[(m["timestamp"].astimezone(dt.timezone.utc).date(), q[0])] += 1
+        if q[0] == "accepted":
+            accepted[(q[1], q[2], *[_key(x) for x in q[3:7]], q[7])] += 1
     got = {(r.day, r.status): r.records for r in messages.message_reject_summary(spark, sf_mid).collect()}
     assert got == dict(want)
     stored = ingest.ingest_quotes(spark, sf_mid)
-    assert stored.count() == accepted
+    rows = Counter(
+        (r.symbol, r.record_time, *[_key(x) for x in (r.open_price, r.high_price, r.low_price, r.close_price)], r.volume)
+        for r in stored.collect()
+    )
+    assert rows == accepted
     assert stored.select("ingest_at").distinct().count() >= 1
 
 

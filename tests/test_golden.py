@@ -244,3 +244,40 @@ def test_append_reruns_and_overwrite_keeps_one_copy(spark, tmp_path):
     compute_indicators_overwrite(spark, str(tables), processed_path=replaced)
     table = spark.read.parquet(replaced)
     assert table.count() == 7 and table.select("processed_at").distinct().count() == 1
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        BASE_MSG,
+        BASE_MSG.replace('"volume": 100', '"volume": 100, "extra": {"deep": [1, 2]}'),
+        BASE_MSG.replace("11.0", "null"),
+        BASE_MSG.replace("11.0", "NaN"),
+        BASE_MSG.replace("11.0", "11"),
+        BASE_MSG.replace("11.0", "1e2"),
+        BASE_MSG.replace("11.0", "true"),
+        BASE_MSG.replace(', "close": 11.0', ""),
+        BASE_MSG[:40],
+        BASE_MSG.replace("11.0", '"abc"'),
+        BASE_MSG.replace('"volume": 100', '"volume": 100.0'),
+        BASE_MSG.replace('"volume": 100', '"volume": 100000000000000000000'),
+        BASE_MSG.replace('"volume": 100', '"volume": null'),
+        BASE_MSG.replace('"AAA"', '"' + "A" * 21 + '"'),
+        BASE_MSG.replace('"AAA"', "null"),
+        BASE_MSG.replace('"AAA"', "7"),
+        BASE_MSG.replace('"volume": 100', '"volume": 100, "volume": 5'),
+        "[1, 2]",
+        "5",
+        "",
+    ],
+)
+def test_spark_validation_matches_python(spark, text):
+    from barsmith.functions.messages import classify_messages
+
+    df = spark.createDataFrame([(bytearray(text.encode()),)], "value binary")
+    got = classify_messages(df).select("q.*").collect()[0]
+    want = classify_one(text.encode())
+    assert tuple(got) == tuple(want) or (
+        got.status == want[0] == "accepted"
+        and all((a == b) or (a != a and b != b) for a, b in zip(tuple(got)[1:], want[1:]))
+    )
