@@ -63,3 +63,14 @@ def test_bucketed_frames_equal_one_window_per_series(spark, rows, bucket):
     cols = ["symbol", "seq", *[F.round(c, 9).alias(c) for c in ("sma_5", "sma_20", "volatility")]]
     assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
     assert got.count() == want.count()
+
+
+def test_stream_bars_rerun_from_checkpoint_adds_nothing(spark, sf_small):
+    from barsmith.streaming.ticks import stream_ohlcv_bars
+
+    work = tempfile.mkdtemp(prefix="bars-rerun-")
+    first = stream_ohlcv_bars(spark, sf_small, work_dir=work).count()
+    second = stream_ohlcv_bars(spark, sf_small, work_dir=work)
+    assert first > 0
+    assert second.count() == first
+    assert second.groupBy("symbol", "window_start").count().filter("count > 1").count() == 0
