@@ -261,3 +261,61 @@ def test_incremental_merge_leaves_full_table(spark, sf_mid, tmp_path):
     indicators.compute_indicators_incremental(spark, sf_mid, processed_path=target)
     merged = spark.read.parquet(target).drop("processed_at")
     assert_same(merged, duck(sf_mid), indicators.INDICATOR_ROWS_SQL)
+
+
+def _mean5(values):
+    w = [c for c in values[-5:] if c is not None]
+    if not w:
+        return None
+    return math.nan if any(math.isnan(c) for c in w) else sum(w) / len(w)
+
+
+def _rounded(x):
+    return None if x is None else ("nan" if math.isnan(x) else round(x, 6))
+
+
+def test_bar_indicators_match_sequential(spark, sf_mid):
+    from barsmith.plans import bars as bar_jobs
+
+    best = {}
+    for r in _table(sf_mid, "minute_bars"):
+        k = (r["symbol"], r["event_time"])
+        rank = (r["fetched_at"], r["volume"] is not None, _key(r["volume"]))
+        if k not in best or rank > best[k][0]:
+            best[k] = (rank, r)
+    series = defaultdict(list)
+    for (sym, t), (_, r) in best.items():
+        series[sym].append(r)
+    want = Counter()
+    for sym, rs in series.items():
+        rs.sort(key=lambda r: r["event_time"])
+        closes = [r["close"] for r in rs]
+        for i, (r, rsi) in enumerate(zip(rs, _wilder(closes))):
+            want[(sym, r["event_time"], _rounded(_mean5(closes[: i + 1])), _rounded(rsi))] += 1
+    got = Counter(
+        (r.symbol, r.event_time.replace(tzinfo=dt.timezone.utc), _rounded(r.sma_5), _rounded(r.rsi_14))
+        for r in bar_jobs.bar_indicators(spark, sf_mid).collect()
+    )
+    assert got == want
+
+
+def test_ingest_and_compute_matches_sequential(spark, sf_mid):
+    accepted = []
+    for m in _table(sf_mid, "quote_messages"):
+        q = classify_one(m["value"])
+        if q[0] == "accepted":
+            accepted.append(q)
+    series = defaultdict(list)
+    for q in accepted:
+        series[q[1]].append((_parse(q[2]), q[6], q[7]))
+    want = Counter()
+    for sym, rs in series.items():
+        rs.sort(key=lambda r: (_tkey(r[0]), _key(r[1]), _key(r[2])))
+        closes = [r[1] for r in rs]
+        for i, r in enumerate(rs):
+            want[(sym, r[0], _rounded(_mean5(closes[: i + 1])))] += 1
+    got = Counter(
+        (r.symbol, None if r.event_time is None else r.event_time.replace(tzinfo=dt.timezone.utc), _rounded(r.sma_5))
+        for r in ingest.ingest_and_compute(spark, sf_mid).collect()
+    )
+    assert got == want
