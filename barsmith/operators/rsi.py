@@ -71,8 +71,8 @@ def add_rsi(
 
     The first order column is the series' time (it defines the buckets, whose
     width follows each series' density unless ``bucket_seconds`` fixes it).
-    With ``checkpoint_dir`` the per-row pass is written there once instead of
-    being recomputed for its two consumers.
+    With ``checkpoint_dir`` the positioned rows and the per-row pass are
+    written there once instead of being recomputed for each consumer.
     """
     series_cols = list(series_cols)
     order_cols = list(order_cols)
@@ -94,6 +94,10 @@ def add_rsi(
     rows = rows.withColumn("_pos", F.row_number().over(w_pos)).withColumn(
         "_x", F.when(F.col(value).isNotNull() & ~F.isnan(value), F.col(value))
     )
+    if checkpoint_dir is not None:
+        # Three consumers below; write the positioned rows once.
+        rows.write.parquet(f"{checkpoint_dir}/rows")
+        rows = df.sparkSession.read.parquet(f"{checkpoint_dir}/rows")
 
     # 1. Usable closes per bucket, and the context each bucket inherits.
     per_bucket = rows.groupBy(*group).agg(
@@ -155,8 +159,8 @@ def add_rsi(
     )
     if checkpoint_dir is not None:
         # Written once, read by both the bucket composition and the final join.
-        local.write.parquet(checkpoint_dir)
-        local = df.sparkSession.read.parquet(checkpoint_dir)
+        local.write.parquet(f"{checkpoint_dir}/local")
+        local = df.sparkSession.read.parquet(f"{checkpoint_dir}/local")
 
     # 3. Compose the bucket maps along each series: incoming (G, L) per bucket.
     # The bucket table has one row per (series, bucket).
