@@ -64,25 +64,46 @@ def stream_dedup_ticks(spark: SparkSession, tables_dir: str, work_dir: str | Non
     return spark.read.parquet(f"{work}/ticks").select("seq", "symbol", "event_time", "price", "size")
 
 
-def stream_ohlcv_bars(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """One-minute bars from the tick stream, each appended once when closed.
+def start_ohlcv_bars(
+    ticks_stream: DataFrame,
+    bars_path: str,
+    checkpoint: str,
+    control_dir: str,
+    trigger: dict | None = None,
+    close_at_end: bool = True,
+) -> None:
+    """Append one-minute bars to ``bars_path`` as the watermark closes them.
 
-    After the input is consumed, an end marker closes the remaining windows.
+    ``control_dir`` is a folder of marker rows unioned into the stream; with
+    ``close_at_end`` (and a run-to-end trigger) a marker is written once the
+    input is consumed and the stream runs once more, closing every window.
     """
-    work = work_dir or fresh_dir(spark, "ohlcv-stream")
-    control = f"{work}/_control"
-    empty_control(spark, control, TICKS)
-    ticks = read_table_stream(spark, tables_dir, "ticks").unionByName(
-        spark.readStream.schema(TICKS).parquet(control)
-    )
+    spark = ticks_stream.sparkSession
+    empty_control(spark, control_dir, TICKS)
+    ticks = ticks_stream.unionByName(spark.readStream.schema(TICKS).parquet(control_dir))
     writer = (
         ohlcv_stream(ticks)
         .writeStream.format("parquet")
         .outputMode("append")
-        .option("path", f"{work}/bars")
-        .option("checkpointLocation", f"{work}/_checkpoint")
+        .option("path", bars_path)
+        .option("checkpointLocation", checkpoint)
     )
-    run_to_end(writer)
-    write_end_marker(spark, control, TICKS, "event_time")
-    run_to_end(writer)
-    return spark.read.parquet(f"{work}/bars").filter(F.col("symbol").isNotNull())
+    run_to_end(writer, trigger)
+    if close_at_end:
+        write_end_marker(spark, control_dir, TICKS, "event_time")
+        run_to_end(writer, trigger)
+
+
+def read_bars(spark: SparkSession, bars_path: str) -> DataFrame:
+    return spark.read.parquet(bars_path).filter(F.col("symbol").isNotNull())
+
+
+def stream_ohlcv_bars(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """One-minute bars from the tick stream, each appended once when closed.
+
+    After the input is consumed, an end marker closes the remaining windows.
+    """
+    work = work_dir or fresh_dir(spark, "ohlcv-stream")
+    stream = read_table_stream(spark, tables_dir, "ticks")
+    start_ohlcv_bars(stream, f"{work}/bars", f"{work}/_checkpoint", f"{work}/_control")
+    return read_bars(spark, f"{work}/bars")

@@ -74,3 +74,32 @@ def test_stream_bars_rerun_from_checkpoint_adds_nothing(spark, sf_small):
     assert first > 0
     assert second.count() == first
     assert second.groupBy("symbol", "window_start").count().filter("count > 1").count() == 0
+
+
+def test_bar_stream_over_several_batches_equals_batch_bars(spark, sf_mid):
+    from barsmith.operators.ticks import ohlcv_bars
+    from barsmith.schemas import TICKS
+    from barsmith.streaming.ticks import read_bars, start_ohlcv_bars
+
+    ticks = spark.read.schema(TICKS).parquet(os.path.join(sf_mid, "ticks.parquet"))
+    work = tempfile.mkdtemp(prefix="bars-batches-")
+    bounds = ticks.selectExpr("percentile_approx(seq, array(0.25, 0.5, 0.75)) AS q").first().q
+    edges = [None, *bounds, None]
+    for i in range(4):
+        part = ticks
+        if edges[i] is not None:
+            part = part.filter(F.col("seq") > edges[i])
+        if edges[i + 1] is not None:
+            part = part.filter(F.col("seq") <= edges[i + 1])
+        part.orderBy("seq").coalesce(1).write.parquet(f"{work}/in/f{i}")
+    stream = (
+        spark.readStream.schema(TICKS)
+        .option("recursiveFileLookup", "true")
+        .option("maxFilesPerTrigger", "1")
+        .parquet(f"{work}/in")
+    )
+    start_ohlcv_bars(stream, f"{work}/bars", f"{work}/ckpt", f"{work}/control")
+    got = read_bars(spark, f"{work}/bars")
+    want = ohlcv_bars(ticks)
+    assert got.count() == want.count()
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
