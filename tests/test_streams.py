@@ -103,3 +103,42 @@ def test_bar_stream_over_several_batches_equals_batch_bars(spark, sf_mid):
     want = ohlcv_bars(ticks)
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_message_dedup_over_several_batches(spark, sf_mid):
+    from barsmith.schemas import QUOTE_MESSAGES
+    from barsmith.streaming.dedup import dedup_message_stream
+
+    msgs = spark.read.schema(QUOTE_MESSAGES).parquet(os.path.join(sf_mid, "quote_messages.parquet"))
+    work = tempfile.mkdtemp(prefix="dedup-batches-")
+    q = msgs.selectExpr("percentile_approx(timestamp, array(0.33, 0.66)) AS q").first().q
+    edges = [None, *q, None]
+    for i in range(3):
+        part = msgs
+        if edges[i] is not None:
+            part = part.filter(F.col("timestamp") > F.lit(edges[i]))
+        if edges[i + 1] is not None:
+            part = part.filter(F.col("timestamp") <= F.lit(edges[i + 1]))
+        part.coalesce(1).write.parquet(f"{work}/in/f{i}")
+    stream = (
+        spark.readStream.schema(QUOTE_MESSAGES)
+        .option("recursiveFileLookup", "true")
+        .option("maxFilesPerTrigger", "1")
+        .parquet(f"{work}/in")
+    )
+    (
+        dedup_message_stream(stream)
+        .writeStream.format("parquet")
+        .option("path", f"{work}/out")
+        .option("checkpointLocation", f"{work}/ckpt")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+    got = spark.read.parquet(f"{work}/out").select("partition", "offset")
+    single = tempfile.mkdtemp(prefix="dedup-single-")
+    from barsmith.streaming.dedup import stream_dedup_messages
+
+    want = stream_dedup_messages(spark, sf_mid, work_dir=single).select("partition", "offset")
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
