@@ -229,13 +229,18 @@ def compute_indicators_incremental(
     over the rows ingested up to ``cutoff`` (what the processed table held);
     tied copies are matched by their position among equal rows.  The
     processed table then gets the new rows and the revised rows in place of
-    their previous versions.  Without ``processed_path`` the table as of the
-    cutoff is first built in a fresh folder.  Returns the changed rows.
+    their previous versions.  Only symbols with rows after the cutoff are
+    recomputed.  Without ``processed_path`` the table as of the cutoff is first
+    built (for those symbols) in a fresh folder.  Returns the changed rows.
     """
     stamp = F.lit(_run_time(spark)).cast("timestamp")
     typed = normalize_raw(read_table(spark, tables_dir, "raw_quotes")).select(
         "symbol", "event_time", "ingest_at", "close_price", "volume"
     )
+    # Only symbols with rows after the cutoff can change: both frame passes
+    # run over those symbols alone.
+    touched = typed.filter(F.col("ingest_at") > F.lit(cutoff)).select(F.col("symbol").alias("_s")).distinct()
+    typed = typed.join(touched, F.col("symbol").eqNullSafe(F.col("_s")), "left_semi")
     tie = Window.partitionBy("symbol", *RAW_ORDER_COLS).orderBy(F.lit(1))
     typed = typed.withColumn("_dup", F.row_number().over(tie))
     order = [*RAW_ORDER_COLS, "_dup"]
