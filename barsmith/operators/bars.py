@@ -30,14 +30,28 @@ def collapse_bars(bars: DataFrame) -> DataFrame:
     )
 
 
-def latest_bar(bars: DataFrame) -> DataFrame:
-    """Each symbol's newest bar: greatest event_time, then latest fetched_at."""
+def latest_bar(bars: DataFrame, max_symbols: int = 2_000_000) -> DataFrame:
+    """Each symbol's newest bar: greatest event_time, then latest fetched_at
+    (then the larger volume, for copies fetched at the same instant).
+
+    A hash aggregation finds each symbol's newest bar time; only the rows at
+    that time are kept (a broadcast join when the per-symbol table, counted
+    first, has at most ``max_symbols`` rows) and the tie-break runs on those
+    few rows, so the full history is never sorted.
+    """
     cols = ("event_time", *BAR_VALUES, "fetched_at")
+    newest_time = bars.groupBy("symbol").agg(F.max("event_time").alias("_m"))
+    newest_time = newest_time.select(F.col("symbol").alias("_s"), "_m").cache()
+    if newest_time.count() <= max_symbols:
+        newest_time = F.broadcast(newest_time)
+    at_newest = bars.join(
+        newest_time, (F.col("symbol") == F.col("_s")) & (F.col("event_time") == F.col("_m")), "left_semi"
+    )
     newest = F.max_by(
         F.struct(*cols),
-        F.struct(F.col("event_time"), F.col("fetched_at"), F.col("volume").isNotNull(), F.col("volume")),
+        F.struct(F.col("fetched_at"), F.col("volume").isNotNull(), F.col("volume")),
     )
-    return bars.groupBy("symbol").agg(newest.alias("b")).select(
+    return at_newest.groupBy("symbol").agg(newest.alias("b")).select(
         "symbol", *[F.col(f"b.{c}").alias(c) for c in cols]
     )
 
