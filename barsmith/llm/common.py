@@ -27,6 +27,23 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front if ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
+def numbered(df: DataFrame) -> tuple[DataFrame, str]:
+    """``df`` stored with a unique number for each row, and that column's name.
+
+    Stored, because numbers given anew after the loss of an executor may differ.
+    """
+    name = unused(df, "row_number")
+    return stored(df.withColumn(name, F.monotonically_increasing_id()), "rows"), name
+
+
 def documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents").select(*columns)
 

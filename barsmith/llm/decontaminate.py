@@ -12,10 +12,10 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm.common import documents, texts
+from barsmith.llm.common import documents, texts, unused
 from barsmith.sources.tables import read_table
 
 EDIT_RATE = 0.06
@@ -114,50 +114,48 @@ def closest(masks: dict[str, int], size: int, text: str) -> tuple[int, int]:
     return best
 
 
-def leaked_items(
-    docs: DataFrame, items: DataFrame, edit_rate: float = EDIT_RATE, keep: str = "doc_id"
-) -> DataFrame:
-    """One row for each document and benchmark item found in it.
+def leaks(text: str, items: DataFrame, edit_rate: float = EDIT_RATE) -> Column:
+    """Column expression: the benchmark items found in the column ``text``.
 
-    ``docs`` has the column named by ``keep`` and ``text``; ``items`` has
-    ``item_id`` and ``text``.  Returns the ``keep`` column, ``item_id``, ``edits``
-    and ``start`` (in the text's plain form).  Case, punctuation and white space
-    don't count as edits.  Texts and items that are NULL or have no letter or
-    digit match nothing; repeated rows each give their own rows.  Items are
-    searched in blocks of bounded size, each in one pass over the documents.
+    An array of ``item_id``, ``edits`` and ``start`` (in the text's plain form).
+    ``items`` has ``item_id`` and ``text``.  Case, punctuation and white space don't
+    count as edits.  Texts and items that are NULL or have no letter or digit match
+    nothing.  Items are searched in blocks of bounded size, each in one pass over the
+    text.
     """
-    spark = docs.sparkSession
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(total / BLOCK_BYTES))
-    key, item = docs.schema[keep].dataType.simpleString(), items.schema["item_id"].dataType
-    schema = f"key {key}, item_id {item.simpleString()}, edits int, start long"
+    kind = items.schema["item_id"].dataType.simpleString()
 
-    def search(block: int) -> DataFrame:
+    def search(block: int) -> Column:
         own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
-        shared = spark.sparkContext.broadcast(
+        shared = items.sparkSession.sparkContext.broadcast(
             [tuple(r) for r in own.select("item_id", "text").collect()]
         )
 
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        @F.pandas_udf(f"array<struct<item_id: {kind}, edits: int, start: long>>")
+        def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             finder = ItemSearch(shared.value, edit_rate)
+            names = ("item_id", "edits", "start")
             for batch in batches:
-                rows = [
-                    (doc, *hit)
-                    for doc, text in zip(batch["key"], texts(batch["text"]), strict=True)
-                    for hit in finder.find(text)
-                ]
-                yield pd.DataFrame(rows, columns=["key", "item_id", "edits", "start"])
+                yield pd.Series(
+                    [[dict(zip(names, x, strict=True)) for x in finder.find(t)] for t in texts(batch)]
+                )
 
-        return docs.select(F.col(keep).alias("key"), "text").mapInPandas(run, schema)
+        return found(text)
 
-    found = search(0)
-    for block in range(1, blocks):
-        found = found.unionAll(search(block))
-    return found.withColumnRenamed("key", keep)
+    return F.concat(*(search(block) for block in range(blocks)))
+
+
+def without_leaks(docs: DataFrame, items: DataFrame, edit_rate: float = EDIT_RATE) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` holds no benchmark item, with all their columns."""
+    name = unused(docs, "leaks")
+    found = docs.withColumn(name, leaks("text", items, edit_rate))
+    return found.where(F.size(name) == 0).drop(name)
 
 
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with the items and their edit distance."""
-    return leaked_items(
-        documents(spark, tables_dir, "doc_id", "text"), read_table(spark, tables_dir, "benchmark")
-    )
+    docs = documents(spark, tables_dir, "doc_id", "text")
+    found = docs.select("doc_id", leaks("text", read_table(spark, tables_dir, "benchmark")).alias("x"))
+    return found.select("doc_id", F.inline("x"))

@@ -6,8 +6,10 @@ batch, and the pair is dropped as soon as the posterior probability that it is
 similar enough falls below the chosen miss probability.  Every survivor is
 decided on the full shingle sets.
 
-A bucket of n nodes gives n pairs with its smallest node first, not all pairs.
-Only pairs that these links leave in different components are compared next.
+Each node of a bucket is first compared with the bucket's hub, the node that meets
+others in the most buckets.  That links most copies of a text at the cost of one
+pair for each.  Only nodes that are still apart from their hub are then compared
+with the whole bucket, in blocks, and only survivors of the pruning leave a block.
 """
 
 from __future__ import annotations
@@ -20,32 +22,34 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm.common import documents, stored, texts, with_group_value
+from barsmith.llm.common import documents, numbered, stored, texts, with_group_value
 from barsmith.llm.components import components
 from barsmith.llm.shingles import Shingler
 
 BANDS, ROWS = 40, 5
 """A pair of similarity 0.75 shares a band with probability 1 - 2e-5."""
-BATCH = 20
+VALUES = 800
+"""Signature values of a candidate."""
+BATCH = 40
 """Signature values compared before each decision."""
 MISS = 1e-6
 """Posterior probability of enough similarity below which a pair is dropped."""
-
-HUB_TURNS = 4
+BLOCK = 500
+"""Nodes of a bucket that are compared at a time."""
 
 _random = np.random.default_rng(11)
-_TIMES = _random.integers(1, 1 << 32, BANDS * ROWS, np.uint32) | np.uint32(1)
-_PLUS = _random.integers(0, 1 << 32, BANDS * ROWS, np.uint32)
+_TIMES = _random.integers(1, 1 << 32, VALUES, np.uint32) | np.uint32(1)
+_PLUS = _random.integers(0, 1 << 32, VALUES, np.uint32)
 _BAND = _random.integers(1, 1 << 62, (ROWS, BANDS)).astype(np.uint64) | np.uint64(1)
 
 
-def signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """MinHash values of non-empty shingle sets, one row for each."""
+def signatures(sets: list[np.ndarray], size: int) -> np.ndarray:
+    """The first ``size`` MinHash values of non-empty shingle sets, one row for each."""
     values = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
     starts = np.cumsum([0, *map(len, sets[:-1])])
-    out = np.empty((len(sets), len(_TIMES)), np.uint32)
-    for i, (times, plus) in enumerate(zip(_TIMES, _PLUS, strict=True)):
-        out[:, i] = np.minimum.reduceat(values * times + plus, starts)
+    out = np.empty((len(sets), size), np.uint32)
+    for i in range(size):
+        out[:, i] = np.minimum.reduceat(values * _TIMES[i] + _PLUS[i], starts)
     return out
 
 
@@ -65,42 +69,52 @@ def least_matches(percent: int, miss: float = MISS) -> list[int]:
     Signature values are compared by their lowest byte, so unequal ones match in
     one case of 256.  The prior of the similarity is uniform.
     """
-    similar = (np.arange(20_000) + 0.5) / 20_000
+    similar = (np.arange(4000) + 0.5) / 4000
     match = similar + (1 - similar) / 256
     enough = similar >= percent / 100
-    needed = []
-    for n in range(BATCH, BANDS * ROWS + 1, BATCH):
-        for hits in range(n + 1):
+    needed, hits = [], 0
+    for n in range(BATCH, VALUES + 1, BATCH):
+        while hits < n:
             log = hits * np.log(match) + (n - hits) * np.log(1 - match + 1e-300)
             weight = np.exp(log - log.max())
             if weight[enough].sum() >= miss * weight.sum():
-                needed.append(hits)
                 break
+            hits += 1
+        needed.append(hits)
     return needed
 
 
+def alive(
+    left: np.ndarray, i: np.ndarray, right: np.ndarray, j: np.ndarray, needed: list[int]
+) -> np.ndarray:
+    """Places in ``i`` and ``j`` whose signatures ``left[i]``, ``right[j]`` may be similar enough."""
+    stay, hits = np.arange(len(i)), np.zeros(len(i), int)
+    for batch, least in enumerate(needed):
+        part = slice(batch * BATCH, (batch + 1) * BATCH)
+        hits[stay] += (left[i[stay], part] == right[j[stay], part]).sum(1)
+        stay = stay[hits[stay] >= least]
+        if not len(stay):
+            break
+    return stay
+
+
 def shingle_features(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Per row: ``key``, ``n_shingles``, ``node`` (a digest of the shingle set, NULL
-    if it is empty), ``bands`` and ``signature`` (its lowest bytes)."""
-    schema = (
-        f"key {docs.schema[key].dataType.simpleString()}, n_shingles long, node binary, "
-        "bands array<long>, signature binary"
-    )
+    if it is empty) and ``bands``."""
+    kind = docs.schema[key].dataType.simpleString()
+    schema = f"key {kind}, n_shingles long, node binary, bands array<long>"
+
+    def made(keys: list, sets: list[np.ndarray]) -> pd.DataFrame:
+        full = [i for i, s in enumerate(sets) if len(s)]
+        rows = [[k, len(s), None, None] for k, s in zip(keys, sets, strict=True)]
+        if full:
+            bands = band_keys(signatures([sets[i] for i in full], BANDS * ROWS))
+            for i, own in zip(full, bands, strict=True):
+                rows[i][2:] = hashlib.blake2b(sets[i].tobytes(), digest_size=16).digest(), own
+        return pd.DataFrame(rows, columns=["key", "n_shingles", "node", "bands"])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler()
-
-        def made(keys: list, sets: list[np.ndarray]) -> pd.DataFrame:
-            full = [i for i, s in enumerate(sets) if len(s)]
-            rows = [[k, len(s), None, None, None] for k, s in zip(keys, sets, strict=True)]
-            if full:
-                found = signatures([sets[i] for i in full])
-                low = found.astype(np.uint8)
-                for i, bands, own in zip(full, band_keys(found), low, strict=True):
-                    digest = hashlib.blake2b(sets[i].tobytes(), digest_size=16).digest()
-                    rows[i][2:] = digest, bands, own.tobytes()
-            return pd.DataFrame(rows, columns=["key", "n_shingles", "node", "bands", "signature"])
-
         for batch in batches:
             keys, sets, waiting = [], [], 0
             for k, own in zip(batch["key"], shingler.sets(list(texts(batch["text"]))), strict=True):
@@ -116,46 +130,50 @@ def shingle_features(docs: DataFrame, key: str, text: str) -> DataFrame:
     return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(run, schema)
 
 
-def prune(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs (``a``, ``b``) whose signatures leave enough similarity possible."""
-    own = nodes.select(F.col("id").alias("a"), F.col("signature").alias("left"))
-    other = nodes.select(F.col("id").alias("b"), F.col("signature").alias("right"))
-    needed = least_matches(percent)
+def shingle_sets(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """``id``, full shingle set and signature of ``nodes``, from one document of each."""
+    bodies = docs.join(nodes.select("id", F.col("key").alias("doc")), "doc").select("id", "text")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shingler = Shingler()
         for batch in batches:
-            if not len(batch):
-                continue
-            left, right = (
-                np.frombuffer(b"".join(batch[c]), np.uint8).reshape(len(batch), -1)
-                for c in ("left", "right")
-            )
-            alive, hits = np.arange(len(batch)), np.zeros(len(batch), int)
-            for i, least in enumerate(needed):
-                part = slice(i * BATCH, (i + 1) * BATCH)
-                hits[alive] += (left[alive, part] == right[alive, part]).sum(1)
-                alive = alive[hits[alive] >= least]
-            yield batch[["a", "b"]].iloc[alive]
+            found = shingler.sets(list(texts(batch["text"])))
+            for at in range(0, len(batch), 100):
+                ids = batch["id"].iloc[at : at + 100]
+                sets = [next(found) for _ in ids]
+                low = signatures(sets, VALUES).astype(np.uint8)
+                yield pd.DataFrame(
+                    {
+                        "id": ids,
+                        "shingles": [s.tobytes() for s in sets],
+                        "signature": [s.tobytes() for s in low],
+                    }
+                )
 
-    return pairs.join(own, "a").join(other, "b").mapInPandas(run, "a long, b long")
+    return bodies.mapInPandas(run, "id long, shingles binary, signature binary")
 
 
-def shingle_sets(nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """``id`` and full shingle set of ``nodes``, from one of each node's documents."""
-    bodies = docs.join(nodes.select("id", "key"), F.col("doc") == F.col("key"))
+def as_rows(column: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(column), np.uint8).reshape(len(column), -1)
+
+
+def prune(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) whose signatures leave enough similarity possible."""
+    own = nodes.select(F.col("id").alias("a"), F.col("signature").alias("left"))
+    other = nodes.select(F.col("id").alias("b"), F.col("signature").alias("right"))
+    needed = least_matches(percent)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingler = Shingler()
         for batch in batches:
-            found = shingler.sets(list(texts(batch["text"])))
-            for at in range(0, len(batch), 500):
-                ids = batch["id"].iloc[at : at + 500]
-                yield pd.DataFrame({"id": ids, "shingles": [next(found).tobytes() for _ in ids]})
+            if len(batch):
+                own = np.arange(len(batch))
+                left, right = as_rows(batch["left"]), as_rows(batch["right"])
+                yield batch[["a", "b"]].iloc[alive(left, own, right, own, needed)]
 
-    return bodies.select("id", "text").mapInPandas(run, "id long, shingles binary")
+    return pairs.join(own, "a").join(other, "b").mapInPandas(run, "a long, b long")
 
 
-def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def confirm(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs whose full shingle sets are similar enough."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -168,11 +186,82 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 similar.append(100 * shared >= percent * (len(both) - shared))
             yield batch.loc[similar, ["a", "b"]]
 
-    own = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
-    other = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
+    own = nodes.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
+    other = nodes.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
     return pairs.join(own, "a").join(other, "b").mapInPandas(run, "a long, b long")
 
 
+def hub_pairs(members: DataFrame) -> DataFrame:
+    """Each node of a bucket with the bucket's hub."""
+    pairs = members.where("id <> hub").select(
+        F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")
+    )
+    return pairs.distinct()
+
+
+def rest_pairs(members: DataFrame, groups: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a bucket that links don't join yet and whose signatures allow a link.
+
+    Nodes outside the component of their bucket's hub are compared with all nodes of
+    the bucket, block against block.
+    """
+    of_id = groups.withColumnRenamed("component", "own")
+    of_hub = groups.select(F.col("id").alias("hub"), F.col("component").alias("main"))
+    placed = (
+        members.join(of_id, "id", "left").join(of_hub, "hub", "left")
+        .select(
+            "band", "id", F.coalesce("own", "id").alias("component"),
+            (F.coalesce("own", "id") != F.coalesce("main", "hub")).alias("apart"),
+        )
+    )
+    mixed = placed.groupBy("band").agg(F.count("*").alias("n"), F.max("apart").alias("any"))
+    rows = (
+        placed.join(mixed.where("any").select("band", "n"), "band")
+        .withColumn("part", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK)))
+        .join(nodes.select("id", "signature"), "id")
+    )
+
+    def blocks(of: DataFrame, name: str) -> DataFrame:
+        held = F.collect_list(F.struct("id", "component", "signature"))
+        return of.groupBy("band", "part").agg(held.alias(name)).select(
+            "band", *(F.col(f"{name}.{c}").alias(f"{name}_{c}") for c in ("id", "component", "signature"))
+        )
+
+    needed = least_matches(percent)
+
+    def joined(batch: pd.DataFrame, name: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ids, of, signature = (
+            np.concatenate(batch[f"{name}_{c}"].tolist()) for c in ("id", "component", "signature")
+        )
+        return ids, of, as_rows(signature)
+
+    def compared(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        asked, of_asked, left = joined(batch, "ask")
+        ids, of_id, right = joined(batch, "all")
+        sizes = batch["all_id"].map(len).to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        row = np.repeat(np.arange(len(batch)), batch["ask_id"].map(len))
+        # As many of the asking nodes at a time as make some 100,000 pairs.
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes[row]) // 100_000)) + 1
+        for own in np.split(np.arange(len(asked)), cuts):
+            n = sizes[row[own]]
+            i = np.repeat(own, n)
+            j = np.arange(len(i)) + np.repeat(starts[row[own]] - (np.cumsum(n) - n), n)
+            apart = of_asked[i] != of_id[j]
+            i, j = i[apart], j[apart]
+            stay = alive(left, i, right, j, needed)
+            a, b = asked[i[stay]], ids[j[stay]]
+            yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 50):
+                yield from compared(batch.iloc[at : at + 50])
+
+    both = blocks(rows.where("apart"), "ask").join(blocks(rows, "all"), "band").drop("band")
+    return both.mapInPandas(run, "a long, b long").distinct()
+
+
 def near_duplicate_groups(
     docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 75
 ) -> DataFrame:
@@ -181,71 +270,70 @@ def near_duplicate_groups(
     Rows are linked if ``100 * shared shingles >= percent * all shingles``; the
     component is the smallest key that links lead to, and its row is kept.  A row
     with NULL or empty text, or only white space, is linked with nothing.  Keys
-    should be unique; rows that repeat a key are all judged by their own text.
-    Rows with a NULL key get the component of their text's copies, if any.
+    should be unique: rows that repeat a key are each judged by their own text and
+    kept together.  A row with a NULL key is linked with nothing and kept.
     """
+    source = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     features = stored(shingle_features(docs, key, text), "features")
     nodes = stored(
         features.where(F.col("node").isNotNull() & F.col("key").isNotNull())
         .groupBy("node")
-        .agg(
-            F.min("key").alias("key"),
-            F.first("bands").alias("bands"),
-            F.first("signature").alias("signature"),
-        )
-        .withColumn("id", F.xxhash64("node")),
+        .agg(F.min("key").alias("key"), F.first("bands").alias("bands"))
+        .withColumn("id", F.xxhash64("node", "key")),
         "nodes",
     )
     bands = nodes.select("id", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("id").alias("a"), F.max("id").alias("b"))
-    members = bands.join(shared.where("a <> b").select("band"), "band")
-    # A document near the middle of a group shares the most bands with others.
-    members = stored(members, "members")
-    share = members.groupBy("id").agg(F.count("*").alias("n_bands"))
-    members = stored(members.join(share, "id"), "members")
-    candidates = stored(nodes.join(share, "id").select("id", "key", "signature"), "candidates")
-    source = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
-    sets = stored(shingle_sets(candidates, source), "shingles")
-
-    links = tried = groups = None
-    for turn in range(HUB_TURNS + 1):
-        placed = members.withColumn("component", F.col("id"))
-        if groups is not None:
-            found = groups.withColumnRenamed("component", "found")
-            placed = members.join(found, "id", "left").withColumn(
-                "component", F.coalesce("found", "id")
-            ).drop("found")
-        if turn < HUB_TURNS:
-            pairs = hub_pairs(placed, turn)
-        else:
-            pairs = cross_pairs(placed)
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "pairs")
-        found = stored(confirm(stored(prune(pairs, candidates, percent), "alive"), sets, percent), "links")
-        links = found if links is None else links.unionAll(found)
-        tried = pairs if tried is None else tried.unionAll(pairs)
-        groups = stored(components(links), "components")
-        print("turn", turn, pairs.count(), found.count(), groups.select("component").distinct().count(), groups.count())
-    return features, nodes, members, links, groups
-
-
-def hub_pairs(placed: DataFrame, turn: int) -> DataFrame:
-    """Each member of a bucket with one well-connected member of another component."""
-    luck = F.pmod(F.xxhash64("id", "band", F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
-    hubs = placed.groupBy("band").agg(
-        F.max_by(F.struct("id", "component"), F.col("n_bands") + turn * 8 * luck).alias("hub")
+    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    met = stored(bands.join(shared, "band"), "buckets")
+    share = stored(met.groupBy("id").agg(F.count("*").alias("n_bands")), "shares")
+    ranked = met.join(share, "id").withColumn(
+        "rank", F.struct("n_bands", "id")
+    )
+    hubs = ranked.groupBy("band").agg(F.max("rank").alias("top")).select(
+        "band", F.col("top.id").alias("hub")
     )
-    return placed.join(hubs, "band").where("component <> hub.component").select(
-        F.col("id").alias("a"), F.col("hub.id").alias("b")
+    members = stored(met.join(hubs, "band"), "members")
+    candidates = stored(shingle_sets(nodes.join(share, "id"), source), "candidates")
+
+    pairs = stored(prune(hub_pairs(members), candidates, percent), "pairs")
+    links = stored(confirm(pairs, candidates, percent), "links")
+    groups = stored(components(links), "groups")
+    pairs = stored(rest_pairs(members, groups, candidates, percent), "pairs")
+    more = stored(confirm(pairs, candidates, percent), "links")
+    if not more.isEmpty():
+        stars = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
+        groups = stored(components(stars.unionAll(more)), "groups")
+
+    placed = nodes.join(groups, "id", "left").select(
+        "node", "key", F.coalesce("component", "id").alias("component")
     )
+    least = with_group_value(placed.withColumn("component_id", F.col("key")), "component",
+                             F.min("component_id"), "component_id")
+    of_node = least.select("node", "component_id")
+    return (
+        features.join(of_node, "node", "left")
+        .withColumn(
+            "component_id", F.when(F.col("key").isNotNull(), F.coalesce("component_id", "key"))
+        )
+        .select(
+            F.col("key").alias(key),
+            "n_shingles",
+            "component_id",
+            F.coalesce(F.col("key") == F.col("component_id"), F.lit(True)).alias("kept"),
+        )
+    )
+
+
+def without_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicate ``text``; all its columns.
+
+    Rows are told apart by their place, so repeated and NULL ids don't matter.
+    """
+    rows, place = numbered(docs)
+    kept = near_duplicate_groups(rows, place, "text", percent).where("kept").select(place)
+    return rows.join(kept, place, "left_semi").drop(place)
 
 
-def cross_pairs(placed: DataFrame) -> DataFrame:
-    """All pairs of a bucket that are still in different components."""
-    mixed = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-    left = placed.join(mixed.where("x <> y").select("band"), "band")
-    a = left.select("band", F.col("id").alias("a"), F.col("component").alias("of_a"))
-    b = left.select("band", F.col("id").alias("b"), F.col("component").alias("of_b"))
-    return a.join(b, "band").where("a < b AND of_a <> of_b").select("a", "b")
+def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return near_duplicate_groups(documents(spark, tables_dir, "doc_id", "text"))
