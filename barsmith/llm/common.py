@@ -27,6 +27,18 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+SMALL_ROWS = 2_000_000
+"""Rows of a few numbers each that every executor can hold (some 100 MB)."""
+
+
+def if_small(df: DataFrame) -> DataFrame:
+    """``df``, which is stored and has narrow rows, marked for broadcast if it is small.
+
+    A larger one is joined by a shuffle.
+    """
+    return F.broadcast(df) if df.count() <= SMALL_ROWS else df
+
+
 def unused(df: DataFrame, name: str) -> str:
     """``name``, with underscores in front if ``df`` has such a column."""
     taken = {c.lower() for c in df.columns}

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm.common import documents, numbered, stored, texts, with_group_value
+from barsmith.llm.common import documents, if_small, numbered, stored, texts, with_group_value
 from barsmith.llm.components import components
 from barsmith.llm.shingles import Shingler
 
@@ -131,8 +131,8 @@ def shingle_features(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def shingle_sets(nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """``id``, full shingle set and signature of ``nodes``, from one document of each."""
-    bodies = docs.join(nodes.select("id", F.col("key").alias("doc")), "doc").select("id", "text")
+    """``id``, full shingle set and signature of ``nodes`` (``id``, ``doc``), from their ``doc``."""
+    bodies = docs.join(if_small(nodes), "doc").select("id", "text")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler()
@@ -293,7 +293,8 @@ def near_duplicate_groups(
         "band", F.col("top.id").alias("hub")
     )
     members = stored(met.join(hubs, "band"), "members")
-    candidates = stored(shingle_sets(nodes.join(share, "id"), source), "candidates")
+    chosen = stored(nodes.join(share, "id").select("id", F.col("key").alias("doc")), "chosen")
+    candidates = stored(shingle_sets(chosen, source), "candidates")
 
     pairs = stored(prune(hub_pairs(members), candidates, percent), "pairs")
     links = stored(confirm(pairs, candidates, percent), "links")
@@ -330,8 +331,8 @@ def without_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     Rows are told apart by their place, so repeated and NULL ids don't matter.
     """
     rows, place = numbered(docs)
-    kept = near_duplicate_groups(rows, place, "text", percent).where("kept").select(place)
-    return rows.join(kept, place, "left_semi").drop(place)
+    copies = near_duplicate_groups(rows, place, "text", percent).where("NOT kept").select(place)
+    return rows.join(if_small(stored(copies, "copies")), place, "left_anti").drop(place)
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm.common import WORD_BREAKS, documents, stored, unused
+from barsmith.llm.common import WORD_BREAKS, documents, if_small, stored, unused
 
 SYMBOLS = "[#*$%&|<>]+"
 CAPITALS = "\\p{Lu}+"
@@ -161,7 +161,7 @@ def judged(rows: DataFrame) -> DataFrame:
         "same_lines": F.col("n_dup_lines") / words * 20,
         "word_length": F.col("word_chars") / words,
     }
-    limits = thresholds(rows.where(~failed), ratios)
+    limits = if_small(stored(thresholds(rows.where(~failed), ratios), "limits"))
     within = F.lit(True)
     for name, ratio in ratios.items():
         within = within & (ratio <= F.col("limits")[name])
