@@ -14,10 +14,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm.common import crc_remainder, documents, numbered, stored, texts
+from barsmith.llm.common import crc_remainder, documents, stored, texts
 
 STATES = 8
 FREQUENT = 1 << 16
@@ -165,28 +165,24 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     return parts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def encode(docs: DataFrame, place: str, frequent: list[bytes]) -> DataFrame:
-    """``place``, symbol ids and the words that have no symbol of their own."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+def encode(text: str, frequent: list[bytes], spark: SparkSession) -> Column:
+    """Column expression: symbol ids of the column ``text``, and its words that have no
+    symbol of their own."""
+    shared = spark.sparkContext.broadcast(frequent)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("ids binary, rare array<binary>")
+    def found(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         symbol = {w: i for i, w in enumerate(shared.value, 2)}
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                part = batch.iloc[at : at + 200]
-                ids, rare = [], []
-                for own in texts(part["text"]):
-                    found = words(own)
-                    named = [symbol.get(w, OTHER) for w in found]
-                    rare.append([w for w, i in zip(found, named, strict=True) if i == OTHER])
-                    ids.append(np.array([*named, END], "<i4").tobytes())
-                yield pd.DataFrame(
-                    {"place": part["place"], "held_out": part["held_out"], "ids": ids, "rare": rare}
-                )
-
-    return docs.select(F.col(place).alias("place"), "held_out", "text").mapInPandas(
-        run, "place long, held_out boolean, ids binary, rare array<binary>"
-    )
+            ids, rare = [], []
+            for own in texts(batch):
+                split = words(own)
+                named = [symbol.get(w, OTHER) for w in split]
+                rare.append([w for w, i in zip(split, named, strict=True) if i == OTHER])
+                ids.append(np.array([*named, END], "<i4").tobytes())
+            yield pd.DataFrame({"ids": ids, "rare": rare})
+
+    return found(text)
 
 
 def sequences(column: pd.Series) -> list[np.ndarray]:
@@ -246,8 +242,7 @@ def score_texts(docs: DataFrame, keep: list[str], passes: int = PASSES) -> DataF
     probability by the hidden Markov model).  NULL counts as the empty text, which
     has one token.  Without training texts every token is unknown.
     """
-    rows, place = numbered(docs.select(*keep, "held_out", "text"))
-    counts = stored(count_words(rows.where("NOT held_out")), "word-counts")
+    counts = stored(count_words(docs.where("NOT held_out")), "word-counts")
     size, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = counts.where(F.octet_length("word") > 0).orderBy(F.desc("n"), "word").limit(FREQUENT)
     top = [(bytes(r["word"]), r["n"]) for r in top.collect()]
@@ -258,7 +253,16 @@ def score_texts(docs: DataFrame, keep: list[str], passes: int = PASSES) -> DataF
     rare_distinct = distinct - len(top) - (ends > 0)
     known = np.array([ends, rare_size, *(n for _, n in top)], float)
 
-    encoded = stored(encode(rows, place, frequent), "encoded")
+    # Stored with a number for each row, as ids may repeat or be NULL.
+    encoded = stored(
+        docs.select(
+            F.monotonically_increasing_id().alias("place"),
+            F.struct(*keep).alias("row"),
+            "held_out",
+            encode("text", frequent, docs.sparkSession).alias("found"),
+        ).select("place", "row", "held_out", "found.*"),
+        "encoded",
+    )
     learned = encoded.where("NOT held_out")
     model = starting_model(learned, known)
     for _ in range(passes):
@@ -297,21 +301,15 @@ def score_texts(docs: DataFrame, keep: list[str], passes: int = PASSES) -> DataF
     every = scored.join(rare, "place", "left").fillna(zero)
     of_all = float(np.log10(size + distinct + 1))
     of_rare = float(np.log10(rare_size + rare_distinct + 1))
-    return (
-        rows.select(F.col(place).alias("place"), *keep, "held_out").join(
-            every.select(
-                "place",
-                "n_tokens",
-                (F.col("n_known") + F.col("n_found")).alias("n_known"),
-                F.lit(size).cast("long").alias("train_tokens"),
-                (F.col("base_score") + F.col("rare_score") - F.col("n_rare") * of_all).alias(
-                    "base_score"
-                ),
-                (F.col("score") + F.col("rare_score") - F.col("n_rare") * of_rare).alias("score"),
-            ),
-            "place",
-        )
-    ).drop("place")
+    scores = every.select(
+        "place",
+        "n_tokens",
+        (F.col("n_known") + F.col("n_found")).alias("n_known"),
+        F.lit(size).cast("long").alias("train_tokens"),
+        (F.col("base_score") + F.col("rare_score") - F.col("n_rare") * of_all).alias("base_score"),
+        (F.col("score") + F.col("rare_score") - F.col("n_rare") * of_rare).alias("score"),
+    )
+    return encoded.select("place", "row.*", "held_out").join(scores, "place").drop("place")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

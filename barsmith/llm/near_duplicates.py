@@ -131,7 +131,10 @@ def shingle_features(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def shingle_sets(nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """``id``, full shingle set and signature of ``nodes`` (``id``, ``doc``), from their ``doc``."""
+    """``id``, full shingle set and signature of ``nodes`` (``id``, ``doc``), from their ``doc``.
+
+    The signature has the lowest byte of each MinHash value, then the band keys.
+    """
     bodies = docs.join(if_small(nodes), "doc").select("id", "text")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -141,7 +144,9 @@ def shingle_sets(nodes: DataFrame, docs: DataFrame) -> DataFrame:
             for at in range(0, len(batch), 100):
                 ids = batch["id"].iloc[at : at + 100]
                 sets = [next(found) for _ in ids]
-                low = signatures(sets, VALUES).astype(np.uint8)
+                found_values = signatures(sets, VALUES)
+                keys = band_keys(found_values[:, : BANDS * ROWS]).view(np.uint8)
+                low = np.hstack([found_values.astype(np.uint8), keys])
                 yield pd.DataFrame(
                     {
                         "id": ids,
@@ -157,6 +162,12 @@ def as_rows(column: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(column), np.uint8).reshape(len(column), -1)
 
 
+def first_shared(left: np.ndarray, i: np.ndarray, right: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """The first band key that the signatures ``left[i]`` and ``right[j]`` share."""
+    one, two = (np.ascontiguousarray(x[:, VALUES:]).view(np.int64) for x in (left[i], right[j]))
+    return one[np.arange(len(i)), np.argmax(one == two, 1)]
+
+
 def prune(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs (``a``, ``b``) whose signatures leave enough similarity possible."""
     own = nodes.select(F.col("id").alias("a"), F.col("signature").alias("left"))
@@ -241,6 +252,7 @@ def rest_pairs(members: DataFrame, groups: DataFrame, nodes: DataFrame, percent:
         sizes = batch["all_id"].map(len).to_numpy()
         starts = np.cumsum(sizes) - sizes
         row = np.repeat(np.arange(len(batch)), batch["ask_id"].map(len))
+        bands = batch["band"].to_numpy()
         # As many of the asking nodes at a time as make some 100,000 pairs.
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes[row]) // 100_000)) + 1
         for own in np.split(np.arange(len(asked)), cuts):
@@ -250,7 +262,10 @@ def rest_pairs(members: DataFrame, groups: DataFrame, nodes: DataFrame, percent:
             apart = of_asked[i] != of_id[j]
             i, j = i[apart], j[apart]
             stay = alive(left, i, right, j, needed)
-            a, b = asked[i[stay]], ids[j[stay]]
+            i, j = i[stay], j[stay]
+            # A pair that meets in several buckets counts in the first of them.
+            here = first_shared(left, i, right, j) == bands[row[i]]
+            a, b = asked[i[here]], ids[j[here]]
             yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -258,7 +273,7 @@ def rest_pairs(members: DataFrame, groups: DataFrame, nodes: DataFrame, percent:
             for at in range(0, len(batch), 50):
                 yield from compared(batch.iloc[at : at + 50])
 
-    both = blocks(rows.where("apart"), "ask").join(blocks(rows, "all"), "band").drop("band")
+    both = blocks(rows.where("apart"), "ask").join(blocks(rows, "all"), "band")
     return both.mapInPandas(run, "a long, b long").distinct()
 
 
