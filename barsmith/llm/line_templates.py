@@ -3,8 +3,8 @@
 Lines are parsed by a tree of fixed depth: number of words, leading words, then the
 rest.  Runs of digits count as one variable field, and in longer lines any one third
 may vary: two lines share a template if their other two thirds agree.  A template is
-boilerplate if it stands in several surroundings; the lines of copied documents keep
-their neighbours and so don't count as such.
+boilerplate if it stands in several surroundings, which are the lines beside it and the
+longest other line; copied documents share them, so their lines don't count as such.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ LEADING = 2
 """Leading words that lines of one template share."""
 LONG = 9
 """Words from which a third of the line may vary."""
-SURROUNDINGS = 3
-"""Different neighbouring lines from which a template is boilerplate."""
+SURROUNDINGS = 4
+"""Different surroundings from which a template is boilerplate."""
 
 
 def template_keys(line: Column) -> Column:
@@ -45,21 +45,28 @@ def template_keys(line: Column) -> Column:
 
 
 def line_keys(rows: DataFrame, place: str) -> DataFrame:
-    """``place``, line number ``at``, one template ``key`` and the hash of a neighbour.
-
-    The neighbour is the line with a word before, or after the first one.
-    """
+    """``place``, line number ``at``, one template ``key`` and the hash ``beside`` of its
+    surroundings."""
     lines = F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("at"), x.alias("line")))
     lines = F.filter(lines, lambda x: F.regexp_replace(x["line"], WORD_BREAKS, "") != "")
 
     def placed(own: Column) -> Column:
-        return F.transform(
-            own,
-            lambda x, i: F.struct(
+        ranked = F.transform(own, lambda x, i: F.struct(F.length(x["line"]), i.alias("i")))
+
+        def entry(x: Column, i: Column, top: Column) -> Column:
+            longest = F.when(F.get(top, F.lit(0))["i"] == i, F.get(top, F.lit(1))["i"]).otherwise(
+                F.get(top, F.lit(0))["i"]
+            )
+            beside = (F.get(own, at)["line"] for at in (i - 1, i + 1, longest))
+            return F.struct(
                 x["at"].alias("at"),
                 template_keys(x["line"]).alias("keys"),
-                F.xxhash64(F.get(own, F.when(i > 0, i - 1).otherwise(1))["line"]).alias("beside"),
-            ),
+                F.xxhash64(*beside).alias("beside"),
+            )
+
+        return let(
+            F.slice(F.sort_array(ranked, asc=False), 1, 2),
+            lambda top: F.transform(own, lambda x, i: entry(x, i, top)),
         )
 
     found = rows.select(F.col(place).alias("place"), F.inline(let(lines, placed)))
