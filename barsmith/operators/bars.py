@@ -145,4 +145,5 @@ def revised_bars(bars: DataFrame) -> DataFrame:
 
 
 def usable_volume(c: str = "volume") -> Column:
-    return F.col(c).isNotNull() & ~F.isnan(F.col(c))
+    """True for a volume that is a number of shares: not NULL, NaN or infinite."""
+    return F.col(c).try_cast("long").isNotNull()

@@ -60,7 +60,8 @@ def refresh_universe(spark: SparkSession, tables_dir: str, out_dir: str | None =
     symbols = U.page_symbols(read_table(spark, tables_dir, "constituent_pages"))
     target = out_dir or fresh_dir(spark, "universe")
     write_symbol_files(symbols, f"{target}/symbols")
-    saved = spark.read.text(f"{target}/symbols").groupBy("page_id").agg(F.count(F.lit(1)).alias("symbols"))
+    files = spark.read.schema("value string, page_id long").text(f"{target}/symbols")
+    saved = files.groupBy("page_id").agg(F.count(F.lit(1)).alias("symbols"))
     saved.write.mode("overwrite").parquet(f"{target}/saved_counts")
     log.info("symbol lists written under %s", target)
     return symbols

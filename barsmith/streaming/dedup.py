@@ -1,188 +1,144 @@
-"""Stateful de-duplication of message and raw-quote streams.
-
-Both jobs keep, per key, the times of the rows they emitted recently
-(``applyInPandasWithState``): a row is emitted unless an emitted row with the
-same key lies at most a *horizon* before it.  Keys are hashed into a fixed
-number of state groups, each holding a map from key to emitted times, so a
-micro-batch makes a few calls into Python instead of one per key.  Identical payloads further
-apart (a bar the producer repeats an hour later) are emitted again.  State
-expires with an event-time timeout once the watermark passes the newest
-emitted time plus the horizon, so state stays bounded by the horizon.
-
-Doubles cross into pandas as text (``Double.toString`` round-trips exactly),
-because pandas cannot tell a NULL double from a NaN.
+"""De-duplication of message, raw-quote and trade-print streams.
+
+The table of emitted rows is the state: each micro-batch is compared with the rows
+that were emitted near it in time, and what is new is appended.  No watermark drops
+late rows, no key range is tied to one task, and a batch that runs again after a
+failure replaces its own rows.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import ArrayType, LongType, MapType, StringType, StructField, StructType
+from pyspark.sql.streaming import StreamingQuery
 
 from barsmith.functions.times import parse_record_time
+from barsmith.operators.ticks import dedup_ticks
+from barsmith.schemas import TICKS
 from barsmith.session import fresh_dir
 from barsmith.sources.tables import read_table_stream
-from barsmith.streaming.common import run_to_end
+from barsmith.streaming.common import create_batches, read_batches, read_before, run_to_end, write_batch
 
 MESSAGE_HORIZON_US = 10 * 60 * 1_000_000
 RAW_HORIZON_US = 3 * 86_400 * 1_000_000
-# Keys are hashed into this many state groups; each holds a map key -> times.
-STATE_GROUPS = 64
-
-_STATE = StructType([StructField("emitted", MapType(StringType(), ArrayType(LongType())), True)])
-
-
-def _dedup_fn(sort_cols: list[str], ascending: list[bool], out_cols: list[str], horizon: int):
-    """State function: emit a row unless its key was emitted at most
-    ``horizon`` before it.  Rows arrive with ``_k`` (key text) and ``_t``
-    (time in micros); the state maps each recent key to its emitted times."""
-
-    def prune(emitted: dict, floor_us: int) -> dict:
-        kept = {}
-        for k, times in emitted.items():
-            recent = [t for t in times if t >= floor_us]
-            if recent:
-                kept[k] = recent
-        return kept
-
-    def save(state, emitted: dict) -> None:
-        if not emitted:
-            state.remove()
-            return
-        state.update((emitted,))
-        newest = max(max(v) for v in emitted.values())
-        state.setTimeoutTimestamp((newest + horizon) // 1000 + 1)
-
-    def fn(key, pdfs, state):
-        emitted = dict(state.get[0]) if state.exists and state.get[0] is not None else {}
-        emitted = {k: list(v) for k, v in emitted.items()}
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        if state.hasTimedOut:
-            save(state, prune(emitted, watermark_us - horizon))
-            return
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        if pdf.empty:
-            return
-        pdf = pdf.sort_values(sort_cols, ascending=ascending, kind="mergesort").reset_index(drop=True)
-        keep = []
-        for i, (k, t) in enumerate(zip(pdf["_k"].tolist(), pdf["_t"].tolist())):
-            times = emitted.get(k)
-            if times is not None and any(0 <= t - e <= horizon for e in times):
-                continue
-            keep.append(i)
-            emitted.setdefault(k, []).append(t)
-        save(state, prune(emitted, watermark_us - horizon))
-        if keep:
-            yield pdf.iloc[keep][out_cols]
-
-    return fn
-
-
-def _group_of(*cols) -> F.Column:
-    return F.pmod(F.xxhash64(*cols), F.lit(STATE_GROUPS)).cast("int").alias("_g")
-
-
-def dedup_message_stream(messages: DataFrame, watermark: str = "10 minutes") -> DataFrame:
-    """Redelivered quote records dropped; NULL payloads always pass."""
-    base = messages.select("partition", "offset", "timestamp", "value").withWatermark("timestamp", watermark)
-    keyed = base.filter(F.col("value").isNotNull()).select(
-        _group_of("value"),
-        F.hex("value").alias("_k"),
-        F.unix_micros("timestamp").alias("_t"),
-        "partition",
-        "offset",
-        "value",
-        "timestamp",
+
+MESSAGES = "partition int, offset long, timestamp timestamp, value binary"
+RAW = (
+    "symbol string, event_time timestamp, open_price double, high_price double, "
+    "low_price double, close_price double, volume long, ingest_at timestamp"
+)
+RAW_RANK = ("close_price", "volume", "open_price", "high_price", "low_price")
+
+
+def near_in_time(emitted: DataFrame, rows: DataFrame, column: str, horizon: int) -> DataFrame:
+    """Emitted rows from ``horizon`` microseconds before the first of ``rows`` to the last."""
+    first, last = rows.agg(
+        F.timestamp_micros(F.unix_micros(F.min(column)) - horizon), F.max(column)
+    ).first()
+    return emitted.filter(F.col(column).between(F.lit(first), F.lit(last)))
+
+
+def emit_spaced(rows: DataFrame, emitted: DataFrame, keys: list[str], time: str, horizon: int) -> DataFrame:
+    """``rows`` (one for each key and time) that no emitted row of the same key precedes
+    by at most ``horizon`` microseconds; rows emitted here count for later ones."""
+    before = near_in_time(emitted, rows, time, horizon).groupBy(*keys).agg(
+        F.collect_set(F.unix_micros(time)).alias("_before")
     )
-    out_cols = ["partition", "offset", "_t", "value"]
-    out_schema = StructType([keyed.schema[c] for c in out_cols])
-    fn = _dedup_fn(["_t", "partition", "offset"], [True, True, True], out_cols, MESSAGE_HORIZON_US)
-    kept = (
-        keyed.groupBy("_g")
-        .applyInPandasWithState(fn, out_schema, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
-        .select("partition", "offset", F.timestamp_micros("_t").alias("timestamp"), "value")
+    times = rows.groupBy(*keys).agg(F.sort_array(F.collect_set(F.unix_micros(time))).alias("_times"))
+
+    def step(kept, t):
+        last = F.get(kept, F.size(kept) - 1)
+        seen = F.exists(F.coalesce("_before", F.array().cast("array<bigint>")), lambda e: (t - e).between(0, horizon))
+        return F.when(seen | F.coalesce(t - last <= horizon, F.lit(False)), kept).otherwise(
+            F.concat(kept, F.array(t))
+        )
+
+    chosen = times.join(before, keys, "left").select(
+        *keys, F.explode(F.aggregate("_times", F.array().cast("array<bigint>"), step)).alias("_t")
     )
-    return kept.unionByName(base.filter(F.col("value").isNull()).select("partition", "offset", "timestamp", "value"))
+    return rows.withColumn("_t", F.unix_micros(time)).join(chosen, [*keys, "_t"], "left_semi").drop("_t")
 
 
-PRICE_COLS = ("close_price", "volume", "open_price", "high_price", "low_price")
+def new_messages(batch: DataFrame, emitted: DataFrame) -> DataFrame:
+    """Records whose payload wasn't emitted in the ten minutes before; NULL payloads always pass."""
+    rows = batch.select("partition", "offset", "timestamp", "value")
+    dated = F.col("value").isNotNull() & F.col("timestamp").isNotNull()
+    first = (
+        rows.filter(dated).groupBy("value", "timestamp")
+        .agg(F.min(F.struct("partition", "offset")).alias("_p"))
+        .select("_p.partition", "_p.offset", "timestamp", "value")
+    )
+    kept = emit_spaced(first, emitted, ["value"], "timestamp", MESSAGE_HORIZON_US)
+    return kept.select(*rows.columns).unionByName(rows.filter(~dated))
 
 
-def dedup_raw_stream(raw: DataFrame, watermark: str = "1 hour") -> DataFrame:
-    """First stored row per (symbol, bar time) within a three-day horizon.
+def new_raw(batch: DataFrame, emitted: DataFrame) -> DataFrame:
+    """First stored row for each symbol and bar time within three days.
 
-    Rows are taken by insert time; among equal insert times the greatest
-    (close, volume, open, high, low) first, NULL lowest and NaN highest.
+    Of rows with one insert time the greatest (close, volume, open, high, low) counts,
+    NULL lowest and NaN highest.
     """
-    typed = (
-        raw.withColumn("event_time", parse_record_time("record_time"))
-        .filter(F.col("symbol").isNotNull() & F.col("event_time").isNotNull())
-        .withWatermark("ingest_at", watermark)
-    )
-    sort_cols, ascending, keys = ["_t"], [True], {}
-    for c in PRICE_COLS:
-        keys[f"_nn_{c}"] = F.col(c).isNotNull().cast("int")
-        sort_cols.append(f"_nn_{c}")
-        ascending.append(False)
-        if c != "volume":
-            keys[f"_nan_{c}"] = F.isnan(c).cast("int")
-            sort_cols.append(f"_nan_{c}")
-            ascending.append(False)
-            keys[f"_v_{c}"] = F.when(~F.isnan(c), F.col(c)).cast("double")
-        else:
-            keys[f"_v_{c}"] = F.col(c).cast("double")
-        sort_cols.append(f"_v_{c}")
-        ascending.append(False)
-    key_text = F.to_json(F.struct("symbol", F.unix_micros("event_time").alias("t")))
-    prepared = typed.select(
-        _group_of("symbol", "event_time"),
-        key_text.alias("_k"),
-        "symbol",
-        F.unix_micros("event_time").alias("_e"),
-        "ingest_at",
-        F.unix_micros("ingest_at").alias("_t"),
-        *[F.col(c).cast("string").alias(f"_s_{c}") for c in PRICE_COLS],
-        *[v.alias(k) for k, v in keys.items()],
+    typed = batch.withColumn("event_time", parse_record_time("record_time")).filter(
+        F.col("symbol").isNotNull() & F.col("event_time").isNotNull() & F.col("ingest_at").isNotNull()
     )
-    out_cols = ["symbol", "_e", "_t", *[f"_s_{c}" for c in PRICE_COLS]]
-    out_schema = StructType([prepared.schema[c] for c in out_cols])
-    fn = _dedup_fn(sort_cols, ascending, out_cols, RAW_HORIZON_US)
-    kept = prepared.groupBy("_g").applyInPandasWithState(
-        fn, out_schema, _STATE, "append", GroupStateTimeout.EventTimeTimeout
+    first = (
+        typed.groupBy("symbol", "event_time", "ingest_at")
+        .agg(F.max(F.struct(*RAW_RANK)).alias("_r"))
+        .select("symbol", "event_time", "ingest_at", "_r.*")
     )
+    kept = emit_spaced(first, emitted, ["symbol", "event_time"], "ingest_at", RAW_HORIZON_US)
     return kept.select(
-        "symbol",
-        F.timestamp_micros("_e").alias("event_time"),
-        F.col("_s_open_price").cast("double").alias("open_price"),
-        F.col("_s_high_price").cast("double").alias("high_price"),
-        F.col("_s_low_price").cast("double").alias("low_price"),
-        F.col("_s_close_price").cast("double").alias("close_price"),
-        F.col("_s_volume").cast("long").alias("volume"),
-        F.timestamp_micros("_t").alias("ingest_at"),
+        "symbol", "event_time", "open_price", "high_price", "low_price", "close_price", "volume", "ingest_at"
     )
 
 
-def _run_file_sink(spark: SparkSession, stream: DataFrame, work: str) -> DataFrame:
-    writer = (
-        stream.writeStream.format("parquet")
-        .option("path", f"{work}/out")
-        .option("checkpointLocation", f"{work}/_checkpoint")
-    )
-    run_to_end(writer)
-    return spark.read.parquet(f"{work}/out")
+def new_ticks(batch: DataFrame, emitted: DataFrame) -> DataFrame:
+    """Prints that weren't emitted before; copies of a print are equal in every column."""
+    rows = dedup_ticks(batch)
+    seen = near_in_time(emitted, rows, "event_time", 0).select("event_time", "seq")
+    return rows.join(seen, ["event_time", "seq"], "left_anti").select(*TICKS.names)
+
+
+def _start(stream: DataFrame, new_rows, schema, path: str, checkpoint: str, trigger) -> StreamingQuery:
+    create_batches(stream.sparkSession, path, schema)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        emitted = read_before(batch.sparkSession, path, schema, batch_id, checkpoint)
+        write_batch(new_rows(batch, emitted), path, batch_id, checkpoint)
+        batch.unpersist()
+
+    return run_to_end(stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint), trigger)
+
+
+def start_dedup_messages(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    return _start(stream, new_messages, MESSAGES, path, checkpoint, trigger)
+
+
+def start_dedup_raw(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    return _start(stream, new_raw, RAW, path, checkpoint, trigger)
+
+
+def start_dedup_ticks(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    return _start(stream, new_ticks, TICKS, path, checkpoint, trigger)
+
+
+def _run(spark: SparkSession, tables_dir: str, table: str, start, schema, work: str | None) -> DataFrame:
+    work = work or fresh_dir(spark, f"dedup-{table}")
+    start(read_table_stream(spark, tables_dir, table), f"{work}/out", f"{work}/_checkpoint")
+    return read_batches(spark, f"{work}/out", schema)
 
 
 def stream_dedup_messages(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Drop redelivered quote records (same payload within ten minutes)."""
-    work = work_dir or fresh_dir(spark, "dedup-messages")
-    stream = dedup_message_stream(read_table_stream(spark, tables_dir, "quote_messages"))
-    return _run_file_sink(spark, stream, work)
+    return _run(spark, tables_dir, "quote_messages", start_dedup_messages, MESSAGES, work_dir)
 
 
 def stream_dedup_raw(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """De-duplicate streamed raw quotes per symbol and bar time within three days."""
-    work = work_dir or fresh_dir(spark, "dedup-raw")
-    stream = dedup_raw_stream(read_table_stream(spark, tables_dir, "raw_quotes"))
-    return _run_file_sink(spark, stream, work)
+    return _run(spark, tables_dir, "raw_quotes", start_dedup_raw, RAW, work_dir)
+
+
+def stream_dedup_ticks(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Drop replayed prints from the tick stream into a clean tick table."""
+    return _run(spark, tables_dir, "ticks", start_dedup_ticks, TICKS, work_dir)

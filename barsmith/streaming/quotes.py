@@ -41,7 +41,7 @@ def newest_bars(bars: DataFrame) -> DataFrame:
 
 def start_latest_quotes(bars_stream: DataFrame, table_path: str, checkpoint: str, trigger=None):
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table_path, batch_id)
+        write_batch(batch, table_path, batch_id, checkpoint)
 
     writer = (
         newest_bars(bars_stream)
@@ -82,7 +82,7 @@ def start_publish_quotes(
             "line_no", *quote_columns(changed), usable_volume().alias("usable")
         )
         rows = rows.persist()
-        write_batch(rows, table_path, batch_id)
+        write_batch(rows, table_path, batch_id, checkpoint)
         out = rows.filter("usable").select(
             F.lit(None).cast("binary").alias("key"),
             encode_quote("symbol", "timestamp", "open", "high", "low", "close", "volume").alias("value"),

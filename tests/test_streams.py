@@ -76,7 +76,12 @@ def test_stream_bars_rerun_from_checkpoint_adds_nothing(spark, sf_small):
     assert second.groupBy("symbol", "window_start").count().filter("count > 1").count() == 0
 
 
-def test_bar_stream_over_several_batches_equals_batch_bars(spark, sf_mid):
+def _stream(spark, schema, folder):
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    return reader.option("maxFilesPerTrigger", "1").parquet(folder)
+
+
+def test_bar_stream_goes_on_after_a_restart(spark, sf_mid):
     from barsmith.operators.ticks import ohlcv_bars
     from barsmith.schemas import TICKS
     from barsmith.streaming.ticks import read_bars, start_ohlcv_bars
@@ -84,61 +89,85 @@ def test_bar_stream_over_several_batches_equals_batch_bars(spark, sf_mid):
     ticks = spark.read.schema(TICKS).parquet(os.path.join(sf_mid, "ticks.parquet"))
     work = tempfile.mkdtemp(prefix="bars-batches-")
     bounds = ticks.selectExpr("percentile_approx(seq, array(0.25, 0.5, 0.75)) AS q").first().q
-    edges = [None, *bounds, None]
+    edges = [-1, *bounds, 1 << 62]
     for i in range(4):
-        part = ticks
-        if edges[i] is not None:
-            part = part.filter(F.col("seq") > edges[i])
-        if edges[i + 1] is not None:
-            part = part.filter(F.col("seq") <= edges[i + 1])
+        part = ticks.filter((F.col("seq") > edges[i]) & (F.col("seq") <= edges[i + 1]))
         part.orderBy("seq").coalesce(1).write.parquet(f"{work}/in/f{i}")
-    stream = (
-        spark.readStream.schema(TICKS)
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", "1")
-        .parquet(f"{work}/in")
-    )
-    start_ohlcv_bars(stream, f"{work}/bars", f"{work}/ckpt", f"{work}/control")
-    got = read_bars(spark, f"{work}/bars")
+        if i % 2:
+            start_ohlcv_bars(_stream(spark, TICKS, f"{work}/in"), f"{work}/out", f"{work}/ckpt")
     want = ohlcv_bars(ticks)
+    got = read_bars(spark, f"{work}/out", open_too=True).select(*want.columns)
     assert got.count() == want.count()
-    assert got.exceptAll(want.select(*got.columns)).count() == 0
+    assert got.exceptAll(want).count() == 0
+    closed = read_bars(spark, f"{work}/out").select(*want.columns)
+    assert 0 < closed.count() < want.count()
 
 
-def test_message_dedup_over_several_batches(spark, sf_mid):
-    from barsmith.schemas import QUOTE_MESSAGES
-    from barsmith.streaming.dedup import dedup_message_stream
+def test_dedup_streams_keep_late_first_copies(spark):
+    """Four files with made-up rows whose times overlap; the last repeats the first."""
+    from barsmith.schemas import TICKS
+    from barsmith.streaming.dedup import MESSAGES, start_dedup_messages, start_dedup_ticks
 
-    msgs = spark.read.schema(QUOTE_MESSAGES).parquet(os.path.join(sf_mid, "quote_messages.parquet"))
-    work = tempfile.mkdtemp(prefix="dedup-batches-")
-    q = msgs.selectExpr("percentile_approx(timestamp, array(0.33, 0.66)) AS q").first().q
-    edges = [None, *q, None]
-    for i in range(3):
-        part = msgs
-        if edges[i] is not None:
-            part = part.filter(F.col("timestamp") > F.lit(edges[i]))
-        if edges[i + 1] is not None:
-            part = part.filter(F.col("timestamp") <= F.lit(edges[i + 1]))
-        part.coalesce(1).write.parquet(f"{work}/in/f{i}")
-    stream = (
-        spark.readStream.schema(QUOTE_MESSAGES)
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", "1")
-        .parquet(f"{work}/in")
-    )
-    (
-        dedup_message_stream(stream)
-        .writeStream.format("parquet")
-        .option("path", f"{work}/out")
-        .option("checkpointLocation", f"{work}/ckpt")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
-    got = spark.read.parquet(f"{work}/out").select("partition", "offset")
-    single = tempfile.mkdtemp(prefix="dedup-single-")
-    from barsmith.streaming.dedup import stream_dedup_messages
-
-    want = stream_dedup_messages(spark, sf_mid, work_dir=single).select("partition", "offset")
-    assert got.count() == want.count()
-    assert got.exceptAll(want).count() == 0
+    work = tempfile.mkdtemp(prefix="dedup-late-")
+    base = dt.datetime(2025, 3, 3, 15, tzinfo=dt.timezone.utc)
+    for i in range(4):
+        n = range(60) if i < 3 else range(3)
+        times = [base + dt.timedelta(minutes=5 * k - 60 * (i % 3)) for k in n]
+        records = [(i, k, t, f"{i % 3}-{k}".encode()) for k, t in zip(n, times, strict=True)]
+        spark.createDataFrame(records, MESSAGES).coalesce(1).write.parquet(f"{work}/messages/f{i}")
+        prints = [(100 * (i % 3) + k, "QAA", t, 1.5, 10) for k, t in zip(n, times, strict=True)]
+        spark.createDataFrame(prints, TICKS).coalesce(1).write.parquet(f"{work}/ticks/f{i}")
+        if i > 1:
+            for name, schema, start in (("messages", MESSAGES, start_dedup_messages), ("ticks", TICKS, start_dedup_ticks)):
+                start(_stream(spark, schema, f"{work}/{name}"), f"{work}/{name}-out", f"{work}/{name}-ckpt")
+    messages = spark.read.schema(MESSAGES).parquet(f"{work}/messages-out")
+    assert messages.count() == messages.select("value").distinct().count() == 180
+    ticks = spark.read.schema(TICKS).parquet(f"{work}/ticks-out")
+    assert ticks.count() == ticks.select("seq").distinct().count() == 180
+
+
+def test_two_streams_share_a_raw_table(spark):
+    """Made-up messages: five good ones for each stream, then a stream of bad ones only."""
+    work = tempfile.mkdtemp(prefix="ingest-shared-")
+    good = '{"symbol":"QAA","timestamp":"2025-03-03 09:30:00-05:00","open":1.5,"high":1.5,"low":1.5,"close":1.5,"volume":3}'
+    bad = [good + x for x in (" xyz", good, "}", ",", "]", "," + good)]
+    when = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
+
+    def run(name, values, raw):
+        rows = [(k, 0, None, bytearray(v.encode()), "t", when, 0) for k, v in enumerate(values)]
+        spark.createDataFrame(rows, QUOTE_MESSAGES).write.parquet(f"{work}/{name}/in")
+        stream = _stream(spark, QUOTE_MESSAGES, f"{work}/{name}")
+        start_ingest(stream, f"{work}/{raw}", f"{work}/{raw}-bad", f"{work}/ckpt-{name}")
+
+    run("one", [good] * 5, "raw")
+    run("two", [good] * 5, "raw")
+    run("three", bad, "none")
+    assert read_raw(spark, f"{work}/raw").count() == 10
+    assert read_raw(spark, f"{work}/none").count() == 0
+    assert spark.read.parquet(f"{work}/none-bad").filter("reason = 'malformed'").count() == len(bad)
+
+
+def test_replayed_messages_keep_their_order_in_the_topic_folder(spark, sf_mid):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from barsmith.plans.messages import replay_raw_to_messages
+
+    topic = tempfile.mkdtemp(prefix="replay-") + "/topic"
+    replay_raw_to_messages(spark, sf_mid, topic_path=topic)
+    raw = spark.read.parquet(os.path.join(sf_mid, "raw_quotes.parquet")).filter("symbol = 'ZQX'")
+    want = [r[0] for r in raw.orderBy("ingest_at").select("record_time").collect()]
+    import json
+
+    got = []
+    for file in sorted(glob.glob(f"{topic}/*/*.parquet")):
+        table = pq.ParquetFile(file).read(["key", "value"])
+        got += [json.loads(v)["timestamp"] for k, v in zip(table["key"].to_pylist(), table["value"].to_pylist()) if k == b"ZQX"]
+    at = {r[0]: [] for r in raw.select("record_time").distinct().collect()}
+    for r in raw.select("record_time", "ingest_at").collect():
+        at[r[0]].append(r[1])
+    assert len(got) == len(want)
+    latest = dt.datetime.min
+    for record_time in got:
+        latest = min(t for t in at[record_time] if t >= latest)
