@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.times import eastern_date, floor_to
+from barsmith.operators.small import small_table
 
 BAR_VALUES = ("open", "high", "low", "close", "volume")
 
@@ -30,20 +31,17 @@ def collapse_bars(bars: DataFrame) -> DataFrame:
     )
 
 
-def latest_bar(bars: DataFrame, max_symbols: int = 2_000_000) -> DataFrame:
+def latest_bar(bars: DataFrame) -> DataFrame:
     """Each symbol's newest bar: greatest event_time, then latest fetched_at
     (then the larger volume, for copies fetched at the same instant).
 
     A hash aggregation finds each symbol's newest bar time; only the rows at
-    that time are kept (a broadcast join when the per-symbol table, counted
-    first, has at most ``max_symbols`` rows) and the tie-break runs on those
-    few rows, so the full history is never sorted.
+    that time are kept and the tie-break runs on those few rows, so the full
+    history is never sorted.
     """
     cols = ("event_time", *BAR_VALUES, "fetched_at")
-    newest_time = bars.groupBy("symbol").agg(F.max("event_time").alias("_m"))
-    newest_time = newest_time.select(F.col("symbol").alias("_s"), "_m").cache()
-    if newest_time.count() <= max_symbols:
-        newest_time = F.broadcast(newest_time)
+    newest_time = bars.groupBy(F.col("symbol").alias("_s")).agg(F.max("event_time").alias("_m"))
+    newest_time = small_table(newest_time, "newest-times")
     at_newest = bars.join(
         newest_time, (F.col("symbol") == F.col("_s")) & (F.col("event_time") == F.col("_m")), "left_semi"
     )
@@ -57,11 +55,17 @@ def latest_bar(bars: DataFrame, max_symbols: int = 2_000_000) -> DataFrame:
 
 
 def latest_session_bars(bars: DataFrame) -> DataFrame:
-    """Each symbol's collapsed bars on its latest US Eastern trading date."""
-    dated = collapse_bars(bars).withColumn("trade_date", eastern_date("event_time"))
-    last_day = dated.groupBy("symbol").agg(F.max("trade_date").alias("trade_date"))
-    return dated.join(last_day, ["symbol", "trade_date"], "inner").select(
-        "symbol", "trade_date", "event_time", *BAR_VALUES
+    """Each symbol's collapsed bars on its latest US Eastern trading date.
+
+    The date is found first, so that only its bars are shuffled and collapsed.
+    """
+    newest = bars.groupBy("symbol").agg(F.max("event_time").alias("newest"))
+    last_day = small_table(newest.select("symbol", eastern_date("newest").alias("trade_date")), "last-days")
+    recent = bars.withColumn("trade_date", eastern_date("event_time")).join(
+        last_day, ["symbol", "trade_date"], "left_semi"
+    )
+    return collapse_bars(recent).select(
+        "symbol", eastern_date("event_time").alias("trade_date"), "event_time", *BAR_VALUES
     )
 
 

@@ -14,11 +14,12 @@ seed).  The series is cut into time buckets:
 1. per bucket: usable-close count and last usable close (built-in aggregates),
    then per series, over that small table, the count before each bucket and
    the last close before it;
-2. per bucket (one sorted pandas pass, with that context): the recurrence
-   from a zero state, giving every row its local ``A`` and ``B``;
-3. per series over the bucket table (one row per bucket): compose the maps to
-   get each bucket's incoming (G, L);
-4. per row, in Spark: ``G = A * G_in + B_G``, likewise L, and the RSI.
+2. per row: its change and ``k``.  Changes are cut into blocks, in which ``B`` is a
+   running sum of gains (or losses) weighted by powers of ``n/(n - 1)``; a block is
+   short enough for the weights to stay within a double;
+3. per series over the block table (a row for each bucket and block): compose the
+   maps to get each block's incoming (G, L);
+4. per row: ``G = A * G_in + B_G``, likewise L, and the RSI.
 
 No task holds more than one bucket of one series, and the result equals
 the sequential computation up to floating-point association.
@@ -31,19 +32,13 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    StructField,
-    StructType,
-    TimestampType,
-)
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampType
 
 from barsmith.operators.rolling import BUCKET_WIDTH, time_bucket, width_bucket, with_bucket_width
 
 PERIOD = 14
+BLOCK = 4096
+"""Changes whose weights share one scale: (14/13)^4096 is about 1e132."""
 
 
 def _join_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -71,8 +66,8 @@ def add_rsi(
 
     The first order column is the series' time (it defines the buckets, whose
     width follows each series' density unless ``bucket_seconds`` fixes it).
-    With ``checkpoint_dir`` the positioned rows and the per-row pass are
-    written there once instead of being recomputed for each consumer.
+    With ``checkpoint_dir`` the positioned rows are written there once instead of
+    being recomputed for each consumer.
     """
     series_cols = list(series_cols)
     order_cols = list(order_cols)
@@ -88,14 +83,12 @@ def add_rsi(
             rows = rows.drop(BUCKET_WIDTH)
     else:
         rows = df.withColumn("_b", time_bucket(order_cols[0], bucket_seconds, fallback))
-    # Position inside the bucket, so the pandas steps need not re-sort
-    # (pandas cannot tell a NULL double from a NaN).
+    # Position inside the bucket, so that later windows sort by one number.
     w_pos = Window.partitionBy(*group).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
     rows = rows.withColumn("_pos", F.row_number().over(w_pos)).withColumn(
         "_x", F.when(F.col(value).isNotNull() & ~F.isnan(value), F.col(value))
     )
     if checkpoint_dir is not None:
-        # Three consumers below; write the positioned rows once.
         rows.write.parquet(f"{checkpoint_dir}/rows")
         rows = df.sparkSession.read.parquet(f"{checkpoint_dir}/rows")
 
@@ -112,154 +105,63 @@ def add_rsi(
     )
     with_ctx = _join_on(rows, context, group)
 
-    # 2. One sorted pass per partition runs the recurrence of every bucket from
-    # a zero incoming state.  Each usable row gets its local coefficients:
-    # G_row = A_row * G_in + BG_row (likewise L) with A_row = a^past_row.
-    key_fields = [df.schema[c] for c in series_cols]
-    nkeys = len(series_cols)
-    local_schema = StructType(
-        key_fields
-        + [
-            StructField("_b", LongType()),
-            StructField("_pos", IntegerType()),
-            StructField("_past", LongType()),
-            StructField("_bg", DoubleType()),
-            StructField("_bl", DoubleType()),
-            StructField("_ready", BooleanType()),
-            StructField("_last", BooleanType()),
-        ]
+    # 2. Changes, how many of them lie past the seed, and the averages that a
+    # block's own changes give from a zero state.
+    a = (period - 1) / period
+    place = Window.partitionBy(*group).orderBy("_pos")
+    before = F.last("_x", ignorenulls=True).over(place.rowsBetween(Window.unboundedPreceding, -1))
+    usable = F.count("_x").over(place.rowsBetween(Window.unboundedPreceding, 0))
+    steps = (
+        with_ctx.withColumn("_change", F.col("_x") - F.coalesce(before, "_prev_close"))
+        .withColumn("_changes", F.col("_count_before") + usable - 1)
+        .withColumn("_past", F.greatest(F.col("_changes") - period, F.lit(0)))
+        .withColumn("_block", F.floor(F.col("_past") / BLOCK))
     )
-
-    def local_pass(batches):
-        acc = _Accumulator(period)
-        pending = None
-        for pdf in batches:
-            out = []
-            for rec in pdf.itertuples(index=False, name=None):
-                grp = rec[: nkeys + 1]
-                if acc.group != grp:
-                    if pending is not None:
-                        out.append((*pending[:-1], True))
-                        pending = None
-                    acc.start(grp, rec[nkeys + 3], rec[nkeys + 4], 0.0, 0.0)
-                ready = acc.push(rec[nkeys + 2]) is not None
-                if pending is not None:
-                    out.append(pending)
-                pending = (*grp, rec[nkeys + 1], acc.past, acc.g, acc.lo, ready, False)
-            if out:
-                yield pd.DataFrame(out, columns=local_schema.names)
-        if pending is not None:
-            yield pd.DataFrame([(*pending[:-1], True)], columns=local_schema.names)
-
-    local = (
-        with_ctx.select(*group, "_pos", "_x", "_count_before", "_prev_close")
-        .repartition(*group)
-        .sortWithinPartitions(*group, "_pos")
-        .mapInPandas(local_pass, local_schema)
+    group = [*group, "_block"]
+    inside = F.col("_past") - F.col("_block") * BLOCK
+    weight = F.pow(F.lit(1 / a), inside) / period
+    # greatest() skips NULL, so a row without a change adds 0.
+    gains = F.sum(F.greatest("_change", F.lit(0.0)) * weight)
+    losses = F.sum(F.greatest(-F.col("_change"), F.lit(0.0)) * weight)
+
+    # 3. Averages at the end of every block, composed along the series.
+    ends = steps.groupBy(*group).agg(
+        F.max("_past").alias("_end"), gains.alias("_gains"), losses.alias("_losses")
     )
-    if checkpoint_dir is not None:
-        # Written once, read by both the bucket composition and the final join.
-        local.write.parquet(f"{checkpoint_dir}/local")
-        local = df.sparkSession.read.parquet(f"{checkpoint_dir}/local")
-
-    # 3. Compose the bucket maps along each series: incoming (G, L) per bucket.
-    # The bucket table has one row per (series, bucket).
-    state_schema = StructType(
-        key_fields
-        + [
-            StructField("_b", LongType()),
-            StructField("_g_in", DoubleType()),
-            StructField("_l_in", DoubleType()),
-        ]
+    scale = F.pow(F.lit(a), F.col("_end") - F.col("_block") * BLOCK)
+    ends = ends.select(
+        *group, "_end", *((scale * F.col(c)).alias(c) for c in ("_gains", "_losses"))
     )
-    a = (period - 1) / period
+    keys = [df.schema[c] for c in series_cols]
+    longs = [StructField(c, LongType()) for c in ("_b", "_block", "_past_in")]
+    state = StructType([*keys, *longs, StructField("_g_in", DoubleType()), StructField("_l_in", DoubleType())])
 
     def compose(batches):
-        series = None
-        g = lo = 0.0
+        series, past, g, lo = None, 0, 0.0, 0.0
         for pdf in batches:
             rows = []
-            for rec in pdf.itertuples(index=False, name=None):
-                key, b, past, bg, bl = rec[:nkeys], rec[nkeys], rec[nkeys + 1], rec[nkeys + 2], rec[nkeys + 3]
+            for *key, b, block, end, gain, loss in pdf.itertuples(index=False, name=None):
                 if key != series:
-                    series, g, lo = key, 0.0, 0.0
-                rows.append((*key, b, g, lo))
-                f = a ** int(past)
-                g = f * g + bg
-                lo = f * lo + bl
-            if rows:
-                yield pd.DataFrame(rows, columns=state_schema.names)
+                    series, past, g, lo = key, 0, 0.0, 0.0
+                rows.append((*key, b, block, past, g, lo))
+                decay = a ** (end - past)
+                past, g, lo = end, decay * g + gain, decay * lo + loss
+            yield pd.DataFrame(rows, columns=state.names)
 
     states = (
-        local.filter("_last")
-        .select(*group, "_past", "_bg", "_bl")
-        .repartition(*series_cols)
-        .sortWithinPartitions(*series_cols, "_b")
-        .mapInPandas(compose, state_schema)
+        ends.repartition(*series_cols)
+        .sortWithinPartitions(*series_cols, "_b", "_block")
+        .mapInPandas(compose, state)
     )
 
-    # 4. Each row's averages from its bucket's incoming state, in Spark.
-    per_row = _join_on(local.filter("_ready"), states, group)
-    g = F.pow(F.lit(a), F.col("_past")) * F.col("_g_in") + F.col("_bg")
-    lo = F.pow(F.lit(a), F.col("_past")) * F.col("_l_in") + F.col("_bl")
+    # 4. Each row's averages from its block's incoming state.
+    running = Window.partitionBy(*group).orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    own = F.pow(F.lit(a), inside)
+    local = steps.withColumn("_g", own * gains.over(running)).withColumn("_l", own * losses.over(running))
+    joined = _join_on(local, states, group)
+    decay = F.pow(F.lit(a), F.col("_past") - F.col("_past_in"))
+    g = decay * F.col("_g_in") + F.col("_g")
+    lo = decay * F.col("_l_in") + F.col("_l")
     rsi = F.when(g + lo == 0, F.lit(50.0)).otherwise(F.lit(100.0) * g / (g + lo))
-    results = per_row.select(*group, "_pos", rsi.alias(out_col))
-    joined = rows.join(
-        results.select(*[F.col(c).alias(f"_r_{c}") for c in group], F.col("_pos").alias("_r__pos"), out_col),
-        _null_safe([*group, "_pos"]),
-        "left",
-    )
-    return joined.drop(*[f"_r_{c}" for c in [*group, "_pos"]]).drop("_b", "_pos", "_x")
-
-
-def _null_safe(cols):
-    cond = None
-    for c in cols:
-        e = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
-        cond = e if cond is None else cond & e
-    return cond
-
-
-class _Accumulator:
-    """Sequential Wilder state for one bucket of one series."""
-
-    def __init__(self, period: int):
-        self.n = period
-        self.a = (period - 1) / period
-        self.group = None
-
-    def start(self, group, count_before, prev_close, g_in, l_in):
-        self.group = group
-        self.kept = int(count_before)
-        self.last = _opt(prev_close)
-        self.g = float(g_in)
-        self.lo = float(l_in)
-        self.past = 0
-
-    def push(self, x):
-        """Feed one row's usable close (None/NaN = skipped); returns its RSI or None."""
-        if x is None or x != x:
-            return None
-        self.kept += 1
-        result = None
-        if self.last is not None:
-            idx = self.kept - 1
-            d = x - self.last
-            gain = d if d > 0 else 0.0
-            loss = -d if d < 0 else 0.0
-            if idx <= self.n:
-                self.g += gain / self.n
-                self.lo += loss / self.n
-            else:
-                self.g = self.a * self.g + gain / self.n
-                self.lo = self.a * self.lo + loss / self.n
-                self.past += 1
-            if idx >= self.n:
-                tot = self.g + self.lo
-                result = 50.0 if tot == 0 else 100.0 * self.g / tot
-        self.last = x
-        return result
-
-
-def _opt(v):
-    return None if pd.isna(v) else float(v)
+    ready = F.col("_x").isNotNull() & (F.col("_changes") >= period)
+    return joined.select(*df.columns, F.when(ready, rsi).alias(out_col))

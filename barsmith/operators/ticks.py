@@ -52,15 +52,15 @@ def ohlcv_bars(ticks: DataFrame, seconds: int = 60) -> DataFrame:
     )
 
 
-def tick_indicators(ticks: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
+def tick_indicators(ticks: DataFrame, work_dir: str) -> DataFrame:
     """One-minute bars from prints with 5/20-bar mean close and 5-bar volatility.
 
-    Minutes without prints are absent, so frames count bars, not minutes.
+    Minutes without prints are absent, so frames count bars, not minutes.  The bars
+    are written to ``work_dir`` once, for the sizing of buckets and the frames.
     """
-    bars = ohlcv_bars(ticks).select("symbol", "window_start", "close", "volume")
-    stats = add_moving_stats(
-        bars, "close", order_cols=("window_start",), bucket_seconds=bucket_seconds
-    )
+    ohlcv_bars(ticks).select("symbol", "window_start", "close", "volume").write.parquet(work_dir)
+    bars = ticks.sparkSession.read.parquet(work_dir)
+    stats = add_moving_stats(bars, "close", order_cols=("window_start",))
     return stats.select(
         "symbol", "window_start", "close", "volume", "sma_5", "sma_20", "volatility"
     )

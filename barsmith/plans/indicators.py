@@ -42,7 +42,7 @@ def compute_indicators(
     rows this run appended.
     """
     target = processed_path or fresh_dir(spark, "processed")
-    stamp = processed_at if processed_at is not None else F.lit(_run_time(spark))
+    stamp = _run_stamp(spark, processed_at)
     rows = raw_indicators(read_table(spark, tables_dir, "raw_quotes"), stamp)
     append_table(rows, target)
     out = spark.read.parquet(target)
@@ -61,15 +61,17 @@ def compute_indicators_overwrite(
     out, so a failed run leaves the previous contents.
     """
     target = processed_path or fresh_dir(spark, "processed")
-    stamp = processed_at if processed_at is not None else F.lit(_run_time(spark))
+    stamp = _run_stamp(spark, processed_at)
     rows = raw_indicators(read_table(spark, tables_dir, "raw_quotes"), stamp)
     replace_table(rows, target)
     return spark.read.parquet(target)
 
 
-def _run_time(spark: SparkSession) -> dt.datetime:
-    """One wall-clock value for the whole run, fixed on the driver."""
-    return dt.datetime.now(dt.timezone.utc)
+def _run_stamp(spark: SparkSession, given: Column | None = None) -> Column:
+    """One value for the whole run: ``given``, evaluated once, or the time now."""
+    stamp = (given if given is not None else F.current_timestamp()).cast("timestamp")
+    micros = spark.range(1).select(F.unix_micros(stamp)).first()[0]
+    return F.timestamp_micros(F.lit(micros))
 
 
 def rsi(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,7 +92,7 @@ def indicators_with_rsi(
 ) -> DataFrame:
     """The indicator job's rows with RSI-14 added; appended to the processed table."""
     target = processed_path or fresh_dir(spark, "processed-rsi")
-    stamp = processed_at if processed_at is not None else F.lit(_run_time(spark))
+    stamp = _run_stamp(spark, processed_at)
     typed = normalize_raw(read_table(spark, tables_dir, "raw_quotes")).select(
         "symbol", "event_time", "ingest_at", "close_price", "volume"
     )
@@ -122,7 +124,7 @@ def clean_indicators(
 ) -> DataFrame:
     """Indicators over the cleaned raw table (one row per symbol and bar time)."""
     target = processed_path or fresh_dir(spark, "processed-clean")
-    stamp = processed_at if processed_at is not None else F.lit(_run_time(spark))
+    stamp = _run_stamp(spark, processed_at)
     rows = clean_indicator_rows(
         read_table(spark, tables_dir, "raw_quotes"), fresh_dir(spark, "cleaned")
     ).withColumn("processed_at", stamp.cast("timestamp"))
@@ -233,7 +235,7 @@ def compute_indicators_incremental(
     recomputed.  Without ``processed_path`` the table as of the cutoff is first
     built (for those symbols) in a fresh folder.  Returns the changed rows.
     """
-    stamp = F.lit(_run_time(spark)).cast("timestamp")
+    stamp = _run_stamp(spark)
     typed = normalize_raw(read_table(spark, tables_dir, "raw_quotes")).select(
         "symbol", "event_time", "ingest_at", "close_price", "volume"
     )

@@ -9,6 +9,7 @@ from barsmith.operators import ticks as T
 from barsmith.operators.asof import asof_join
 from barsmith.operators.bars import collapse_bars
 from barsmith.plans.sql_common import COLLAPSED_BARS_SQL, utc
+from barsmith.session import fresh_dir
 from barsmith.sources.tables import read_table
 
 
@@ -33,7 +34,7 @@ def ohlcv_bars_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tick_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minute bars from prints with moving averages and volatility."""
-    return T.tick_indicators(_ticks(spark, tables_dir))
+    return T.tick_indicators(_ticks(spark, tables_dir), fresh_dir(spark, "tick-bars"))
 
 
 def ticks_asof_bars(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ def test_indicator_plan_prunes_columns_and_stays_in_the_jvm(spark, sf_small):
     df = raw_indicators(raw, F.current_timestamp())
     plan = _plan(df)
     assert "Python" not in plan and "ArrowEval" not in plan and "MapInPandas" not in plan
-    schemas = set(re.findall(r"ReadSchema: struct<([^>]*)>", plan))
+    schemas = set(re.findall(r"raw_quotes\.parquet.*ReadSchema: struct<([^>]*)>", plan))
     assert schemas
     for s in schemas:
         cols = {c.split(":")[0] for c in s.split(",")}
