@@ -1,156 +1,75 @@
 """Streaming indicators: moving averages and volatility as raw quotes arrive.
 
-Spark does not allow row-count frames on streams, so each symbol keeps its
-last 19 closes in state (``applyInPandasWithState``).  Rows are taken in
-arrival order (insert time, then bar time, within each Arrow batch); each new
-row gets the 5- and 20-row mean close and the 5-row sample deviation over
-itself and the kept closes.  Memory per symbol is constant; state expires after a symbol has
-been idle for a week of insert time.
+Spark has no row-count frames on streams, so every micro-batch is computed with the
+batch frames, behind the last 19 rows that were emitted for each of its symbols.  Rows
+of a batch go by insert time, then bar time, whatever their files.  The table of
+emitted rows is the state; a symbol that was idle for a week of insert time starts anew.
 """
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.streaming import StreamingQuery
 
-from barsmith.functions.times import parse_record_time
+from barsmith.operators.indicators import add_moving_stats, desc, normalize_raw
 from barsmith.session import fresh_dir
 from barsmith.sources.tables import read_table_stream
-from barsmith.streaming.common import run_to_end
-
-SHORT, LONG = 5, 20
-IDLE_EXPIRY_MS = 7 * 86_400 * 1000
-
-_STATE = StructType([StructField("closes", ArrayType(StringType()), True)])
-
-
-def _num(text):
-    return None if text is None else float(text)
-
-
-def _text(x):
-    if x is None:
-        return None
-    return "NaN" if math.isnan(x) else repr(x)
-
-
-def frame_stats(window: list) -> tuple:
-    """(mean of last SHORT, mean of last LONG, sample sd of last SHORT) of a
-    list of closes (None = NULL), NaN spreading to every frame holding it."""
+from barsmith.streaming.common import BATCH_COL, create_batches, read_batches, read_own, run_to_end, write_batch
 
-    def mean(vals):
-        vals = [v for v in vals if v is not None]
-        if not vals:
-            return None
-        if any(math.isnan(v) for v in vals):
-            return math.nan
-        return math.fsum(vals) / len(vals)
+LOOKBACK = 19
+IDLE_EXPIRY = "INTERVAL 7 DAYS"
 
-    def sd(vals):
-        vals = [v for v in vals if v is not None]
-        if len(vals) < 2:
-            return None
-        if any(math.isnan(v) for v in vals):
-            return math.nan
-        m = math.fsum(vals) / len(vals)
-        return math.sqrt(math.fsum((v - m) ** 2 for v in vals) / (len(vals) - 1))
+ROWS = ("symbol", "event_time", "close_price", "volume", "ingest_at")
+INDICATORS = (
+    "symbol string, event_time timestamp, close_price double, volume long, "
+    "sma_5 double, sma_20 double, volatility double, ingest_at timestamp"
+)
 
-    short = window[-SHORT:]
-    return mean(short), mean(window[-LONG:]), sd(short)
 
-
-def _update(key, pdfs, state):
-    """Feed a symbol's new rows, one Arrow batch at a time, through its window.
-
-    Memory stays at one batch plus the kept closes, however many rows one
-    symbol brings in a micro-batch.  Within a batch rows go by insert time,
-    then bar time.
-    """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    closes = [_num(c) for c in (state.get[0] if state.exists else [])]
-    newest = None
-    for pdf in pdfs:
-        if pdf.empty:
-            continue
-        pdf = pdf.sort_values(["_t", "_e"], kind="mergesort").reset_index(drop=True)
-        s5, s20, vol = [], [], []
-        for c in pdf["_c"]:
-            closes.append(_num(c))
-            closes = closes[-LONG:]
-            a, b, v = frame_stats(closes)
-            s5.append(_text(a))
-            s20.append(_text(b))
-            vol.append(_text(v))
-        top = int(pdf["_t"].max())
-        newest = top if newest is None else max(newest, top)
-        yield pd.DataFrame(
-            {
-                "symbol": pdf["symbol"],
-                "_e": pdf["_e"],
-                "_t": pdf["_t"],
-                "_c": pdf["_c"],
-                "volume": pdf["volume"],
-                "_s5": s5,
-                "_s20": s20,
-                "_v": vol,
-            }
-        )
-    if newest is not None:
-        state.update(([_text(c) for c in closes[-(LONG - 1):]],))
-        state.setTimeoutTimestamp(newest // 1000 + IDLE_EXPIRY_MS)
-
-
-def indicator_stream(raw: DataFrame, watermark: str = "1 hour") -> DataFrame:
-    typed = raw.withWatermark("ingest_at", watermark).select(
-        "symbol",
-        "ingest_at",
-        F.unix_micros(parse_record_time("record_time")).alias("_e"),
-        F.unix_micros("ingest_at").alias("_t"),
-        F.col("close_price").cast("string").alias("_c"),
-        "volume",
+def with_indicators(rows: DataFrame, emitted: DataFrame) -> DataFrame:
+    """``rows`` with frames over themselves and the rows ``emitted`` before them."""
+    first = rows.groupBy(F.col("symbol").alias("_s")).agg(F.min("ingest_at").alias("_at"))
+    latest = Window.partitionBy("symbol").orderBy(
+        F.col(BATCH_COL).desc(), *desc(("ingest_at", "event_time", "close_price", "volume"))
     )
-    out_schema = StructType(
-        [
-            StructField("symbol", StringType()),
-            StructField("_e", LongType()),
-            StructField("_t", LongType()),
-            StructField("_c", StringType()),
-            StructField("volume", LongType()),
-            StructField("_s5", StringType()),
-            StructField("_s20", StringType()),
-            StructField("_v", StringType()),
-        ]
+    before = (
+        emitted.withColumn("_n", F.row_number().over(latest))
+        .filter(F.col("_n") <= LOOKBACK)
+        .join(first, F.col("symbol").eqNullSafe(F.col("_s")))
+        .select(*ROWS, "_at", (-F.col("_n")).alias("_place"))
     )
-    out = typed.groupBy("symbol").applyInPandasWithState(
-        _update, out_schema, _STATE, "append", GroupStateTimeout.EventTimeTimeout
+    new = rows.select(*ROWS, F.col("ingest_at").alias("_at"), F.lit(0).alias("_place"))
+    stats = add_moving_stats(
+        new.unionByName(before),
+        "close_price",
+        order_cols=("_at", "_place", "event_time", "close_price", "volume"),
+        bucket_seconds=3600,
     )
-    return out.select(
-        "symbol",
-        F.timestamp_micros("_e").alias("event_time"),
-        F.col("_c").cast("double").alias("close_price"),
-        "volume",
-        F.col("_s5").cast("double").alias("sma_5"),
-        F.col("_s20").cast("double").alias("sma_20"),
-        F.col("_v").cast("double").alias("volatility"),
-        F.timestamp_micros("_t").alias("ingest_at"),
+    return stats.filter("_place = 0").select(
+        "symbol", "event_time", "close_price", "volume", "sma_5", "sma_20", "volatility", "ingest_at"
     )
 
 
+def start_indicators(
+    raw: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append every raw row of the stream with its indicators to the table at ``path``."""
+    create_batches(raw.sparkSession, path, INDICATORS)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        rows = normalize_raw(batch).select(*ROWS).persist()
+        start = rows.agg(F.min("ingest_at") - F.expr(IDLE_EXPIRY)).first()[0]
+        emitted = read_own(batch.sparkSession, path, INDICATORS, batch_id, checkpoint)
+        recent = emitted.filter(F.col("ingest_at") >= F.lit(start))
+        write_batch(with_indicators(rows, recent), path, batch_id, checkpoint)
+        rows.unpersist()
+
+    return run_to_end(raw.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint), trigger)
+
+
 def stream_indicators(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the streaming indicators over the stored raw table as a stream."""
     work = work_dir or fresh_dir(spark, "stream-indicators")
-    stream = indicator_stream(read_table_stream(spark, tables_dir, "raw_quotes"))
-    writer = (
-        stream.writeStream.format("parquet")
-        .option("path", f"{work}/out")
-        .option("checkpointLocation", f"{work}/_checkpoint")
-    )
-    run_to_end(writer)
-    return spark.read.parquet(f"{work}/out")
+    start_indicators(read_table_stream(spark, tables_dir, "raw_quotes"), f"{work}/out", f"{work}/_checkpoint")
+    return read_batches(spark, f"{work}/out", INDICATORS)

@@ -180,7 +180,8 @@ def test_stream_indicators_in_arrival_order(spark, sf_mid):
         by[r["symbol"]].append(r)
     want = Counter()
     for sym, rs in by.items():
-        rs.sort(key=lambda r: (r["ingest_at"], _tkey(_parse(r["record_time"]))))
+        # Equal times go by close and volume, so that no result hangs on the order of files.
+        rs.sort(key=lambda r: (r["ingest_at"], _tkey(_parse(r["record_time"])), _key(r["close_price"]), _key(r["volume"])))
         closes = []
         for r in rs:
             closes.append(r["close_price"])
