@@ -1,16 +1,17 @@
 """Streaming forms of the quote producer's snapshot.
 
 As stored bars stream in, a streaming aggregation keeps each symbol's newest
-bar (greatest event time, then latest fetch) in Spark's state store.  In
-update mode each trigger (every 60 seconds in production) emits only the
-symbols whose newest bar changed; a change-log table records them per batch
-and its current state is the latest row per key.
+bar (greatest event time, then latest fetch) in Spark's state store.  Every 60
+seconds the symbols with new rows are written to a change-log table, whose latest row
+per key is the current state.  A quote is published only if it differs from the last
+logged one, so a late or repeated bar publishes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from barsmith.functions.messages import encode_quote
 from barsmith.operators.bars import BAR_VALUES, usable_volume
@@ -19,9 +20,18 @@ from barsmith.plans.messages import QUOTE_TOPIC, quote_columns
 from barsmith.session import fresh_dir
 from barsmith.sinks.messages import publish
 from barsmith.sources.tables import read_table, read_table_stream
-from barsmith.streaming.common import read_latest, run_to_end, write_batch
+from barsmith.streaming.common import (
+    BATCH_COL,
+    changed_rows,
+    create_batches,
+    read_latest,
+    read_own,
+    run_to_end,
+    write_batch,
+)
 
 EVERY_MINUTE = {"processingTime": "60 seconds"}
+TO_THE_END = {"availableNow": True}
 BAR_COLS = ("event_time", *BAR_VALUES, "fetched_at")
 
 
@@ -39,13 +49,16 @@ def newest_bars(bars: DataFrame) -> DataFrame:
     )
 
 
-def start_latest_quotes(bars_stream: DataFrame, table_path: str, checkpoint: str, trigger=None):
+def start_latest_quotes(
+    bars_stream: DataFrame, table_path: str, checkpoint: str, trigger: dict = EVERY_MINUTE
+) -> StreamingQuery:
+    """Log the newest bar of each symbol that had rows since the last trigger."""
+
     def store(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, table_path, batch_id, checkpoint)
 
     writer = (
-        newest_bars(bars_stream)
-        .writeStream.outputMode("update")
+        newest_bars(bars_stream).writeStream.outputMode("update")
         .foreachBatch(store)
         .option("checkpointLocation", checkpoint)
     )
@@ -56,7 +69,7 @@ def stream_latest_quotes(spark: SparkSession, tables_dir: str, work_dir: str | N
     """Run the snapshot stream over the stored bars; return each symbol's newest bar."""
     work = work_dir or fresh_dir(spark, "latest-quotes")
     stream = read_table_stream(spark, tables_dir, "minute_bars")
-    start_latest_quotes(stream, f"{work}/latest", f"{work}/_checkpoint")
+    start_latest_quotes(stream, f"{work}/latest", f"{work}/_checkpoint", TO_THE_END)
     return read_latest(spark, f"{work}/latest", ["symbol"]).select("symbol", *BAR_COLS)
 
 
@@ -66,9 +79,9 @@ def start_publish_quotes(
     table_path: str,
     topic_path: str | None,
     checkpoint: str,
-    trigger=None,
+    trigger: dict = EVERY_MINUTE,
     kafka_options: dict | None = None,
-):
+) -> StreamingQuery:
     """Publish each listed line's newest usable bar as a JSON quote when it changes.
 
     The symbol file is a static table joined to each batch of changed
@@ -76,14 +89,22 @@ def start_publish_quotes(
     withdrawn, so the current state holds only publishable quotes.
     """
     listed = listed_lines(lines)
+    newest = newest_bars(bars_stream)
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        rows = listed.join(changed, "symbol", "inner").select(
-            "line_no", *quote_columns(changed), usable_volume().alias("usable")
+    def quotes(bars: DataFrame) -> DataFrame:
+        return listed.join(bars, "symbol", "inner").select(
+            "line_no", "event_time", *quote_columns(bars), usable_volume().alias("usable")
         )
-        rows = rows.persist()
-        write_batch(rows, table_path, batch_id, checkpoint)
-        out = rows.filter("usable").select(
+
+    schema = quotes(newest).schema
+    create_batches(bars_stream.sparkSession, table_path, schema)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        rows = quotes(batch).persist()
+        changed = changed_rows(rows, table_path, "line_no", "event_time", batch_id, checkpoint)
+        write_batch(changed, table_path, batch_id, checkpoint)
+        logged = read_own(batch.sparkSession, table_path, schema, batch_id + 1, checkpoint)
+        out = logged.filter((F.col(BATCH_COL) == batch_id) & F.col("usable")).select(
             F.lit(None).cast("binary").alias("key"),
             encode_quote("symbol", "timestamp", "open", "high", "low", "close", "volume").alias("value"),
         )
@@ -92,8 +113,7 @@ def start_publish_quotes(
         rows.unpersist()
 
     writer = (
-        newest_bars(bars_stream)
-        .writeStream.outputMode("update")
+        newest.writeStream.outputMode("update")
         .foreachBatch(store)
         .option("checkpointLocation", checkpoint)
     )
@@ -105,6 +125,8 @@ def stream_publish_quotes(spark: SparkSession, tables_dir: str, work_dir: str |
     work = work_dir or fresh_dir(spark, "publish-stream")
     lines = read_table(spark, tables_dir, "universe_lines")
     stream = read_table_stream(spark, tables_dir, "minute_bars")
-    start_publish_quotes(stream, lines, f"{work}/quotes", f"{work}/topic", f"{work}/_checkpoint")
+    start_publish_quotes(
+        stream, lines, f"{work}/quotes", f"{work}/topic", f"{work}/_checkpoint", TO_THE_END
+    )
     current = read_latest(spark, f"{work}/quotes", ["line_no"]).filter("usable")
     return current.select("line_no", "symbol", "timestamp", "open", "high", "low", "close", "volume")

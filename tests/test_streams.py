@@ -171,3 +171,54 @@ def test_replayed_messages_keep_their_order_in_the_topic_folder(spark, sf_mid):
     latest = dt.datetime.min
     for record_time in got:
         latest = min(t for t in at[record_time] if t >= latest)
+
+
+def test_indicator_stream_goes_by_insert_time_over_several_files(spark, sf_mid):
+    from barsmith.operators.indicators import normalize_raw
+    from barsmith.schemas import RAW_QUOTES
+    from barsmith.streaming.common import read_batches
+    from barsmith.streaming.indicators import INDICATORS, start_indicators
+
+    raw = spark.read.schema(RAW_QUOTES).parquet(os.path.join(sf_mid, "raw_quotes.parquet"))
+    work = tempfile.mkdtemp(prefix="indicator-batches-")
+    bounds = raw.selectExpr("percentile_approx(unix_micros(ingest_at), array(0.4, 0.7)) AS q").first().q
+    edges = [-1, *bounds, 1 << 62]
+    for i in range(3):
+        at = F.unix_micros("ingest_at")
+        part = raw.filter((at > edges[i]) & (at <= edges[i + 1]))
+        part.repartition(3).write.parquet(f"{work}/in/f{i}")
+        stream = spark.readStream.schema(RAW_QUOTES).option("recursiveFileLookup", "true").parquet(f"{work}/in")
+        start_indicators(stream, f"{work}/out", f"{work}/ckpt")
+    order = ["ingest_at", "event_time", "close_price", "volume"]
+    w = Window.partitionBy("symbol").orderBy(*order)
+    rows = normalize_raw(raw)
+    want = rows.select("*", *[c.alias(n) for n, c in moving_stats("close_price")(w).items()])
+    got = read_batches(spark, f"{work}/out", INDICATORS)
+    cols = ["symbol", *order, *[F.round(c, 6).alias(c) for c in ("sma_5", "sma_20", "volatility")]]
+    assert got.count() == raw.count()
+    # Symbols that were idle for a week start anew; none is here.
+    assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
+
+
+def test_late_and_repeated_bars_publish_nothing(spark):
+    """Made-up bars: a first one, an older and a repeated one, then a newer one."""
+    from barsmith.schemas import MINUTE_BARS
+    from barsmith.streaming.quotes import TO_THE_END, start_publish_quotes
+
+    work = tempfile.mkdtemp(prefix="publish-changes-")
+    base = dt.datetime(2025, 3, 3, 15, tzinfo=dt.timezone.utc)
+    lines = spark.createDataFrame([(1, "QAA"), (2, " QAA ")], "line_no long, line string")
+    published = []
+    for i, minutes in enumerate(([5], [3, 5], [6])):
+        rows = [
+            {"symbol": "QAA", "event_time": base + dt.timedelta(minutes=m), "open": 1.5, "high": 1.5, "low": 1.5,
+             "close": 1.5, "volume": 10.0, "fetched_at": base + dt.timedelta(hours=1)}
+            for m in minutes
+        ]
+        spark.createDataFrame(rows, MINUTE_BARS).coalesce(1).write.parquet(f"{work}/in/f{i}")
+        start_publish_quotes(
+            _stream(spark, MINUTE_BARS, f"{work}/in"), lines, f"{work}/quotes", f"{work}/topic", f"{work}/ckpt", TO_THE_END
+        )
+        topic = spark.read.option("recursiveFileLookup", "true").parquet(f"{work}/topic")
+        published.append(topic.count())
+    assert published == [2, 2, 4]
