@@ -3,8 +3,10 @@
 Lines are parsed by a tree of fixed depth: number of words, leading words, then the
 rest.  Runs of digits count as one variable field, and in longer lines any one third
 may vary: two lines share a template if their other two thirds agree.  A template is
-boilerplate if it stands in several surroundings, which are the lines beside it and the
-longest other line; copied documents share them, so their lines don't count as such.
+boilerplate if it stands in several unlike documents.  Documents are compared as a
+whole, by a sample of their shingles, so a passage of many lines counts like a single
+line.  Copies of the document that has a template first keep it: whole copies are for
+``near_duplicates`` to drop.
 """
 
 from __future__ import annotations
@@ -12,15 +14,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm.common import WORD_BREAKS, documents, numbered, stored
+from barsmith.llm.common import documents, if_small, numbered, stored
 from barsmith.llm.quality import let, text_words
 
 LEADING = 2
 """Leading words that lines of one template share."""
 LONG = 9
 """Words from which a third of the line may vary."""
-SURROUNDINGS = 4
-"""Different surroundings from which a template is boilerplate."""
+DOCUMENTS = 4
+"""Unlike documents from which a template is boilerplate."""
+SAMPLE = 256
+"""Shingle hashes that stand for a document; a shorter one is compared in full."""
+ALIKE = 0.7
+"""Estimated similarity of copies.  It errs by 0.03, so that copies of similarity 0.75,
+which ``near_duplicates`` drops, are rarely taken for unlike."""
 
 
 def template_keys(line: Column) -> Column:
@@ -45,52 +52,73 @@ def template_keys(line: Column) -> Column:
 
 
 def line_keys(rows: DataFrame, place: str) -> DataFrame:
-    """``place``, line number ``at``, one template ``key`` and the hash ``beside`` of its
-    surroundings."""
-    lines = F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("at"), x.alias("line")))
-    lines = F.filter(lines, lambda x: F.regexp_replace(x["line"], WORD_BREAKS, "") != "")
-
-    def placed(own: Column) -> Column:
-        ranked = F.transform(own, lambda x, i: F.struct(F.length(x["line"]), i.alias("i")))
-
-        def entry(x: Column, i: Column, top: Column) -> Column:
-            longest = F.when(F.get(top, F.lit(0))["i"] == i, F.get(top, F.lit(1))["i"]).otherwise(
-                F.get(top, F.lit(0))["i"]
-            )
-            beside = (F.get(own, at)["line"] for at in (i - 1, i + 1, longest))
-            return F.struct(
-                x["at"].alias("at"),
-                template_keys(x["line"]).alias("keys"),
-                F.xxhash64(*beside).alias("beside"),
-            )
-
-        return let(
-            F.slice(F.sort_array(ranked, asc=False), 1, 2),
-            lambda top: F.transform(own, lambda x, i: entry(x, i, top)),
-        )
+    """``place``, line number ``at`` and one template ``key``."""
+    lines = F.transform(
+        F.split("text", "\n"), lambda x, i: F.struct(i.alias("at"), template_keys(x).alias("keys"))
+    )
+    found = rows.select(F.col(place).alias("place"), F.inline(lines))
+    return found.select("place", "at", F.explode("keys").alias("key"))
+
+
+def shingle_sample(text: Column) -> Column:
+    """The smallest ``SAMPLE`` hashes of the text's five-word shingles, in order."""
+
+    def hashes(words: Column) -> Column:
+        n = F.size(words) - 4
+        one, two, five = (F.slice(words, F.lit(i), n + extra) for i, extra in ((1, 2), (2, 2), (5, 0)))
+        pairs = F.zip_with(one, two, lambda x, y: F.xxhash64(x, y))
+        fours = let(pairs, lambda own: F.zip_with(F.slice(own, F.lit(1), n), F.slice(own, F.lit(3), n),
+                                                  lambda x, y: F.xxhash64(x, y)))
+        fives = F.zip_with(fours, five, lambda x, y: F.hash(x, y))
+        return F.when(n > 0, fives).otherwise(F.array(F.hash(words)))
+
+    return F.slice(F.sort_array(F.array_distinct(let(text_words(F.lower(text)), hashes))), 1, SAMPLE)
 
-    found = rows.select(F.col(place).alias("place"), F.inline(let(lines, placed)))
-    return found.select("place", "at", "beside", F.explode("keys").alias("key"))
+
+def similarity(one: Column, two: Column) -> Column:
+    """Share of common shingles, estimated from the smallest hashes of both samples."""
+    least = F.slice(F.sort_array(F.array_union(one, two)), 1, SAMPLE)
+    return let(least, lambda own: F.size(F.array_intersect(F.array_intersect(own, one), two)) / F.size(own))
+
+
+def unlike_pairs(pairs: DataFrame, rows: DataFrame, place: str) -> DataFrame:
+    """Those ``pairs`` (``place``, ``first``) whose texts aren't copies of each other, with
+    a hash ``content`` that equal texts share."""
+    samples = stored(
+        rows.select(F.col(place).alias("place"), shingle_sample(F.col("text")).alias("sample")), "samples"
+    )
+    of_first = samples.select(F.col("place").alias("first"), F.col("sample").alias("other"))
+    return (
+        pairs.join(samples, "place").join(of_first, "first")
+        .where(similarity(F.col("sample"), F.col("other")) < ALIKE)
+        .select("place", "first", F.xxhash64("sample").alias("content"))
+    )
 
 
 def without_recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with recurring lines taken out of ``text``, and two counts.
 
     ``n_recurring`` counts the lines of boilerplate templates and ``n_dropped`` those
-    of them that went: a template stays in the first document that has it, and its
-    other lines go.  Rows are never dropped; a text may become empty, NULL stays NULL.
+    of them that went: a template stays in the first document that has it and in copies
+    of that document, and its other lines go.  Rows are never dropped; a text may become
+    empty, NULL stays NULL.
     """
     others = F.struct(F.lit(0), *(c for c in docs.columns if c != text)).alias("row")
     rows, place = numbered(docs.select(F.col(text).alias("text"), others))
     keys = stored(line_keys(rows, place), "line-keys")
-    beside = keys.groupBy("key", "beside").agg(F.min("place").alias("first"))
+    span = keys.groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    shared = stored(span.where("first < last").select("key", "first"), "shared-keys")
+    found = stored(keys.join(if_small(shared), "key"), "shared-lines")
+    pairs = found.where("place <> first").select("place", "first").distinct()
+    unlike = stored(unlike_pairs(pairs, rows, place), "unlike")
+    found = found.join(unlike, ["place", "first"], "left")
     templates = (
-        beside.groupBy("key").agg(F.count("*").alias("n"), F.min("first").alias("first"))
-        .where(F.col("n") >= SURROUNDINGS).select("key", "first")
+        found.groupBy("key").agg(F.count_distinct("content").alias("n"))
+        .where(F.col("n") >= DOCUMENTS - 1).select("key")
     )
-    elsewhere = F.when(F.col("place") != F.col("first"), F.col("at"))
+    elsewhere = F.when(F.col("content").isNotNull(), F.col("at"))
     marks = (
-        keys.select("place", "at", "key").join(templates, "key")
+        found.join(templates, "key")
         .groupBy(F.col("place").alias(place))
         .agg(F.collect_set("at").alias("recurring"), F.collect_set(elsewhere).alias("dropped"))
     )

@@ -115,6 +115,19 @@ def test_boilerplate_lines_go_and_copies_stay_whole(spark):
     assert found[20]["text"] is None and found[21]["text"] == ""
 
 
+def test_every_line_of_a_shared_passage_goes(spark):
+    passage = [prose(90 + i, n) for i, n in enumerate((40, 60, 70, 45))]
+    for top in (True, False):
+        rows = []
+        for i in range(12):
+            own = [prose(1000 + 10 * i + k, 10 + 5 * k) for k in range(7)]
+            rows.append((i, "\n".join([*passage, *own] if top else [*own[:3], *passage, *own[3:]])))
+        table = spark.createDataFrame(rows, "doc_id long, text string")
+        found = line_templates.without_recurring_lines(table).collect()
+        assert [sum(line in r["text"] for r in found) for line in passage] == [1, 1, 1, 1]
+        assert sorted(r["n_dropped"] for r in found) == [0] + [4] * 11
+
+
 def test_language_model_scores(docs, texts):
     held = {i for i in texts if i % 5 == 0}
     counts = Counter(w.lower().encode() for i, t in texts.items() if i not in held for w in words(t))
