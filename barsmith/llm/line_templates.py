@@ -3,8 +3,8 @@
 Lines are parsed by a tree of fixed depth: number of words, leading words, then the
 rest.  Runs of digits count as one variable field, and in longer lines any one third
 may vary: two lines share a template if their other two thirds agree.  A template is
-boilerplate if it stands in several unlike documents.  Documents are compared as a
-whole, by a sample of their shingles, so a passage of many lines counts like a single
+boilerplate if it stands in two unlike documents, or in a few more if so few words agree
+that lines may be alike by chance.  Documents are compared as a whole, by a sample of their shingles, so a passage of many lines counts like a single
 line.  Copies of the document that has a template first keep it: whole copies are for
 ``near_duplicates`` to drop.
 """
@@ -21,8 +21,11 @@ LEADING = 2
 """Leading words that lines of one template share."""
 LONG = 9
 """Words from which a third of the line may vary."""
-DOCUMENTS = 4
-"""Unlike documents from which a template is boilerplate."""
+CERTAIN, CERTAIN_PART = 5, 24
+"""Words from which a line doesn't recur by chance: as a whole, and but for a third."""
+DOCUMENTS, CHANCE_DOCUMENTS = 2, 4
+"""Unlike documents from which a template is boilerplate, the second if it may recur by
+chance."""
 SAMPLE = 256
 """Shingle hashes that stand for a document; a shorter one is compared in full."""
 ALIKE = 0.7
@@ -31,7 +34,14 @@ which ``near_duplicates`` drops, are rarely taken for unlike."""
 
 
 def template_keys(line: Column) -> Column:
-    """Hashes of a line's templates: three for a long line, one for a short one."""
+    """A line's templates: the hash ``key`` and the number ``least`` of unlike documents
+    that make it boilerplate.
+
+    The whole line is one; a long line has three more, each without one third.
+    """
+
+    def least(certain: Column) -> Column:
+        return F.when(certain, DOCUMENTS).otherwise(CHANCE_DOCUMENTS).alias("least")
 
     def keys(words: Column) -> Column:
         n = F.size(words)
@@ -42,22 +52,29 @@ def template_keys(line: Column) -> Column:
             F.xxhash64(F.slice(words, third + 1, third)),
             F.xxhash64(F.slice(words, 2 * third + 1, n - 2 * third)),
         )
-        free = F.transform(
-            F.array(F.lit(0), F.lit(1), F.lit(2)),
-            lambda i: F.xxhash64(leaf, i, parts[F.pmod(i + 1, F.lit(3))], parts[F.pmod(i + 2, F.lit(3))]),
-        )
-        return F.when(n >= LONG, free).when(n > 0, F.array(F.xxhash64(n, words)))
+
+        def free(own: Column) -> Column:
+            return F.transform(
+                F.array(F.lit(0), F.lit(1), F.lit(2)),
+                lambda i: F.struct(
+                    F.xxhash64(leaf, i, own[F.pmod(i + 1, F.lit(3))], own[F.pmod(i + 2, F.lit(3))]).alias("key"),
+                    least(n >= CERTAIN_PART),
+                ),
+            )
+
+        whole = F.array(F.struct(F.xxhash64(n, words).alias("key"), least(n >= CERTAIN)))
+        return F.when(n >= LONG, F.concat(whole, let(parts, free))).when(n > 0, whole)
 
     return let(text_words(F.regexp_replace(line, "[0-9]+", "0")), keys)
 
 
 def line_keys(rows: DataFrame, place: str) -> DataFrame:
-    """``place``, line number ``at`` and one template ``key``."""
+    """``place``, line number ``at``, and ``key`` and ``least`` of one template."""
     lines = F.transform(
         F.split("text", "\n"), lambda x, i: F.struct(i.alias("at"), template_keys(x).alias("keys"))
     )
     found = rows.select(F.col(place).alias("place"), F.inline(lines))
-    return found.select("place", "at", F.explode("keys").alias("key"))
+    return found.select("place", "at", F.inline("keys"))
 
 
 def shingle_sample(text: Column) -> Column:
@@ -113,8 +130,8 @@ def without_recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     unlike = stored(unlike_pairs(pairs, rows, place), "unlike")
     found = found.join(unlike, ["place", "first"], "left")
     templates = (
-        found.groupBy("key").agg(F.count_distinct("content").alias("n"))
-        .where(F.col("n") >= DOCUMENTS - 1).select("key")
+        found.groupBy("key", "least").agg(F.count_distinct("content").alias("n"))
+        .where(F.col("n") >= F.col("least") - 1).select("key")
     )
     elsewhere = F.when(F.col("content").isNotNull(), F.col("at"))
     marks = (

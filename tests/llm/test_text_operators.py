@@ -128,6 +128,17 @@ def test_every_line_of_a_shared_passage_goes(spark):
         assert sorted(r["n_dropped"] for r in found) == [0] + [4] * 11
 
 
+def test_a_line_goes_from_the_second_document_unless_it_recurs_by_chance(spark):
+    long, edited = prose(70, 55), prose(71, 55)
+    licence, short = "Free to use under licence 4.", "And then."
+    extra = [[long, edited, licence, short], [long, edited.rsplit(" ", 1)[0] + " else", licence, short], []]
+    rows = [(i, "\n".join([prose(500 + i, 80), *own, prose(600 + i, 80)])) for i, own in enumerate(extra)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r for r in line_templates.without_recurring_lines(table).collect()}
+    assert found[0]["text"] == rows[0][1] and found[2]["text"] == rows[2][1]
+    assert found[1]["text"] == "\n".join([prose(501, 80), short, prose(601, 80)])
+
+
 def test_language_model_scores(docs, texts):
     held = {i for i in texts if i % 5 == 0}
     counts = Counter(w.lower().encode() for i, t in texts.items() if i not in held for w in words(t))
