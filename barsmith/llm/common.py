@@ -31,12 +31,12 @@ SMALL_ROWS = 2_000_000
 """Rows of a few numbers each that every executor can hold (some 100 MB)."""
 
 
-def if_small(df: DataFrame) -> DataFrame:
-    """``df``, which is stored and has narrow rows, marked for broadcast if it is small.
+def if_small(df: DataFrame, most: int = SMALL_ROWS) -> DataFrame:
+    """``df``, which is stored, marked for broadcast if it has at most ``most`` rows.
 
-    A larger one is joined by a shuffle.
+    The default is for narrow rows.  A larger one is joined by a shuffle.
     """
-    return F.broadcast(df) if df.count() <= SMALL_ROWS else df
+    return F.broadcast(df) if df.count() <= most else df
 
 
 def unused(df: DataFrame, name: str) -> str:

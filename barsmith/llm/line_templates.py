@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm.common import documents, if_small, numbered, stored
+from barsmith.llm.common import SMALL_ROWS, documents, if_small, numbered, stored
 from barsmith.llm.quality import let, text_words
 
 LEADING = 2
@@ -101,12 +101,18 @@ def similarity(one: Column, two: Column) -> Column:
 def unlike_pairs(pairs: DataFrame, rows: DataFrame, place: str) -> DataFrame:
     """Those ``pairs`` (``place``, ``first``) whose texts aren't copies of each other, with
     a hash ``content`` that equal texts share."""
-    samples = stored(
-        rows.select(F.col(place).alias("place"), shingle_sample(F.col("text")).alias("sample")), "samples"
+    texts = rows.select(F.col(place).alias("place"), "text")
+    asked = stored(pairs.groupBy("place").agg(F.collect_list("first").alias("firsts")), "asked")
+    firsts = stored(pairs.select(F.col("first").alias("place")).distinct(), "firsts")
+    samples = texts.join(if_small(asked), "place").select(
+        "place", "firsts", shingle_sample(F.col("text")).alias("sample")
+    )
+    others = texts.join(if_small(firsts), "place").select(
+        F.col("place").alias("first"), shingle_sample(F.col("text")).alias("other")
     )
-    of_first = samples.select(F.col("place").alias("first"), F.col("sample").alias("other"))
     return (
-        pairs.join(samples, "place").join(of_first, "first")
+        samples.select("place", "sample", F.explode("firsts").alias("first"))
+        .join(if_small(stored(others, "samples"), SMALL_ROWS // SAMPLE), "first")
         .where(similarity(F.col("sample"), F.col("other")) < ALIKE)
         .select("place", "first", F.xxhash64("sample").alias("content"))
     )
@@ -141,7 +147,7 @@ def without_recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     )
     kept = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("dropped", i))
     changed = F.when(F.array_size("dropped") > 0, F.array_join(kept, "\n")).otherwise(F.col("text"))
-    return rows.join(marks, place, "left").select(
+    return rows.join(if_small(stored(marks, "marks")), place, "left").select(
         *(changed.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns),
         F.coalesce(F.array_size("recurring"), F.lit(0)).alias("n_recurring"),
         F.coalesce(F.array_size("dropped"), F.lit(0)).alias("n_dropped"),
