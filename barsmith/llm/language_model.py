@@ -3,8 +3,8 @@
 Every token is emitted by a latent state, and states follow one another.  The
 model's vocabulary is the most frequent words; the others share one symbol, which
 splits its probability among them by their counts.  Baum-Welch sums the expected
-counts of all training texts over the partitions in every pass; the scaled forward
-recursion gives each text's exact likelihood.
+counts of all training texts over the partitions in every pass, until their likelihood
+settles; the scaled forward recursion gives each text's exact likelihood.
 """
 
 from __future__ import annotations
@@ -22,10 +22,8 @@ from barsmith.llm.common import crc_remainder, documents, stored, texts
 STATES = 8
 FREQUENT = 1 << 16
 """Words that have emission probabilities of their own."""
-SMALL_TEXTS, SMALL_PASSES = 1500, 12
-"""Texts and passes that find the starting point for the passes over all texts."""
-PASSES = 2
-"""Baum-Welch passes over all training texts."""
+SETTLED = 1e-3
+"""Relative gain in log-likelihood below which a Baum-Welch pass is the last."""
 
 END, OTHER = 0, 1
 CELLS = 1_000_000
@@ -95,6 +93,7 @@ class Hmm:
                 own = shown[t, :n]
                 now = (now[:n] @ moves if t else now) * own
                 total = now.sum(1, keepdims=True)
+                into.log += float(np.log(total).sum(dtype=float))
                 now /= total
                 # The backward pass needs each emission over the scale of its time.
                 own /= total
@@ -117,9 +116,10 @@ class Hmm:
 
 
 class Expected:
-    """Expected counts of one Baum-Welch pass."""
+    """Expected counts of one Baum-Welch pass, and the texts' log-likelihood before it."""
 
     def __init__(self, symbols: int) -> None:
+        self.log = 0.0
         self.start = np.zeros(STATES)
         self.moves = np.zeros((STATES, STATES))
         self.emits = np.zeros((symbols, STATES))
@@ -189,8 +189,9 @@ def sequences(column: pd.Series) -> list[np.ndarray]:
     return [np.frombuffer(x, "<i4") for x in column]
 
 
-def baum_welch(encoded: DataFrame, model: Hmm, counts: np.ndarray) -> Hmm:
-    """The model after one pass over all ``ids`` of ``encoded``.
+def baum_welch(encoded: DataFrame, model: Hmm, counts: np.ndarray) -> tuple[Hmm, float]:
+    """The model after one pass over all ``ids`` of ``encoded``, and their log-likelihood
+    before it.
 
     Each partition gives one row for each symbol that it saw; Spark adds them up.
     """
@@ -201,8 +202,8 @@ def baum_welch(encoded: DataFrame, model: Hmm, counts: np.ndarray) -> Hmm:
         for batch in batches:
             shared.value.expect(sequences(batch["ids"]), own)
         seen = np.flatnonzero(own.emits.any(1))
-        table = np.vstack([own.start, own.moves, own.emits[seen]])
-        symbol = np.r_[np.arange(-STATES - 1, 0), seen]
+        table = np.vstack([np.full(STATES, own.log), own.start, own.moves, own.emits[seen]])
+        symbol = np.r_[np.arange(-STATES - 2, 0), seen]
         yield pd.DataFrame({"symbol": symbol} | {f"s{s}": table[:, s] for s in range(STATES)})
 
     columns = [f"s{s}" for s in range(STATES)]
@@ -210,30 +211,23 @@ def baum_welch(encoded: DataFrame, model: Hmm, counts: np.ndarray) -> Hmm:
         run, "symbol long, " + ", ".join(f"{c} double" for c in columns)
     )
     total = parts.groupBy("symbol").agg(*(F.sum(c).alias(c) for c in columns)).toPandas()
-    table = np.zeros((STATES + 1 + len(counts), STATES))
-    table[total["symbol"].to_numpy() + STATES + 1] = total[columns].to_numpy()
-    return Hmm.from_counts(table[0], table[1 : STATES + 1], table[STATES + 1 :], counts)
-
-
-def starting_model(encoded: DataFrame, counts: np.ndarray) -> Hmm:
-    """A first model from at most ``SMALL_TEXTS`` texts, chosen by a hash of their ids
-    and shorter than 2,000 tokens; the passes that follow cover all texts."""
-    total = max(1, encoded.count())
-    place = F.pmod(F.xxhash64("ids"), F.lit(1_000_003)) / 1_000_003
-    rows = (
-        encoded.where((place < SMALL_TEXTS / total) & (F.octet_length("ids") < 8_000))
-        .select("ids").limit(2 * SMALL_TEXTS).collect()
-    )
-    ids = [np.frombuffer(x, "<i4") for x in sorted(bytes(r["ids"]) for r in rows)]
-    model = Hmm.blank(counts)
-    for _ in range(SMALL_PASSES if ids else 0):
-        found = Expected(len(counts))
-        model.expect(ids, found)
-        model = Hmm.from_counts(found.start, found.moves, found.emits, counts)
-    return model
+    table = np.zeros((STATES + 2 + len(counts), STATES))
+    table[total["symbol"].to_numpy() + STATES + 2] = total[columns].to_numpy()
+    log, start, moves, emits = table[0, 0], table[1], table[2 : STATES + 2], table[STATES + 2 :]
+    return Hmm.from_counts(start, moves, emits, counts), float(log)
+
+
+def learn(encoded: DataFrame, counts: np.ndarray) -> Hmm:
+    """The model after as many passes over all texts as their likelihood gains from."""
+    model, before = Hmm.blank(counts), -np.inf
+    while True:
+        model, log = baum_welch(encoded, model, counts)
+        if log - before <= SETTLED * abs(log):
+            return model
+        before = log
 
 
-def score_texts(docs: DataFrame, keep: list[str], passes: int = PASSES) -> DataFrame:
+def score_texts(docs: DataFrame, keep: list[str]) -> DataFrame:
     """Scores ``text`` of every row of ``docs`` by a model of the rows not ``held_out``.
 
     Returns the ``keep`` columns, ``held_out``, ``n_tokens`` (words and one end),
@@ -263,10 +257,7 @@ def score_texts(docs: DataFrame, keep: list[str], passes: int = PASSES) -> DataF
         ).select("place", "row", "held_out", "found.*"),
         "encoded",
     )
-    learned = encoded.where("NOT held_out")
-    model = starting_model(learned, known)
-    for _ in range(passes):
-        model = baum_welch(learned, model, known)
+    model = learn(encoded.where("NOT held_out"), known)
 
     single = np.log10(known + 1) - np.log10(size + distinct + 1)
     single[OTHER] = 0
