@@ -152,6 +152,17 @@ def test_language_model_scores(docs, texts):
         assert row["score"] < 0
 
 
+def test_language_model_learns_from_long_texts(spark):
+    pick = random.Random(3)
+    rows = [
+        (i, " ".join(f"{topic}{pick.randrange(50)}" for topic in "abcdef" for _ in range(400)), i == 0)
+        for i in range(12)
+    ]
+    table = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    for row in language_model.score_texts(table, ["doc_id"]).collect():
+        assert row["score"] > 0.72 * row["base_score"]
+
+
 def test_forward_recursion_sums_over_all_state_paths():
     rng = np.random.default_rng(0)
     start, moves, emits = (rng.dirichlet(np.ones(n), m) for n, m in ((8, 1), (8, 8), (5, 8)))
