@@ -31,7 +31,7 @@ BLOCK = 8192
 """Vectors that a task compares with as many others; larger nodes are split before."""
 FAN = 32
 """Most children of a node."""
-LEAF = 64
+LEAF = 256
 """Vectors that are compared directly."""
 SLACK = 1e-7
 """Bound on the rounding error of a distance."""
