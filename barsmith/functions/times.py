@@ -67,6 +67,20 @@ def local_day_of_week(ts, zone: str = EXCHANGE_ZONE) -> Column:
     return F.dayofweek(local_date(ts, zone))
 
 
+SESSION_OPEN_SECONDS = 9 * 3600 + 30 * 60
+SESSION_CLOSE_SECONDS = 16 * 3600
+"""The regular session in exchange local time: from 09:30 to before 16:00."""
+
+
+def in_session(ts) -> Column:
+    """Whether an instant lies in a regular session, Monday to Friday."""
+    seconds = local_seconds_of_day(ts)
+    return (
+        local_day_of_week(ts).between(2, 6)
+        & (seconds >= SESSION_OPEN_SECONDS) & (seconds < SESSION_CLOSE_SECONDS)
+    )
+
+
 def format_with_offset(ts, zone: str = EXCHANGE_ZONE) -> Column:
     """Render an instant as ``yyyy-MM-dd HH:mm:ss±HH:MM`` in ``zone``."""
     ts = _col(ts)

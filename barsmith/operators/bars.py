@@ -31,6 +31,16 @@ def collapse_bars(bars: DataFrame) -> DataFrame:
     )
 
 
+def closing_prices(bars: DataFrame) -> DataFrame:
+    """``symbol``, ``event_time`` and ``close`` of every bar with a positive, finite close:
+    of several versions the last fetched, then the greatest close."""
+    usable = F.col("close").isNotNull() & (F.col("close") > 0) & (F.col("close") < float("inf"))
+    return (
+        bars.filter(usable).groupBy("symbol", "event_time")
+        .agg(F.max_by("close", F.struct("fetched_at", "close")).alias("close"))
+    )
+
+
 def latest_bar(bars: DataFrame) -> DataFrame:
     """Each symbol's newest bar: greatest event_time, then latest fetched_at
     (then the larger volume, for copies fetched at the same instant).

@@ -12,13 +12,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.times import (
+    EXCHANGE_ZONE,
     RECORD_TIME_PATTERN,
+    SESSION_CLOSE_SECONDS,
+    SESSION_OPEN_SECONDS,
     eastern_date,
+    in_session,
     local_micros,
     parse_record_time,
     seconds_between,
     utc_date,
 )
+from barsmith.operators.asof import with_next_time
 from barsmith.operators.bars import collapse_bars
 
 RAW_COLS = (
@@ -62,6 +67,37 @@ def clean_raw(raw: DataFrame) -> DataFrame:
     )
 
 
+def fill_sessions(quotes: DataFrame) -> DataFrame:
+    """Cleaned ``quotes`` carried forward to every minute of the regular sessions.
+
+    Sessions are held on the dates on which any symbol has a quote in session time.  Each
+    quote is cut to the sessions that it spans before it's expanded into minutes, so no
+    minute of a night or weekend is ever built.  ``quotes`` is read several times.
+    """
+    traded = quotes.filter(in_session("event_time")).select(eastern_date("event_time").alias("date")).distinct()
+    noon = F.to_utc_timestamp(F.timestamp_seconds(F.unix_date("date").cast("long") * 86_400 + 43_200), EXCHANGE_ZONE)
+    # The clock changes at night, so a session's offset from noon is fixed.
+    sessions = traded.select(
+        "date",
+        (F.unix_seconds(noon) - 43_200 + SESSION_OPEN_SECONDS).alias("opens"),
+        (F.unix_seconds(noon) - 43_200 + SESSION_CLOSE_SECONDS - 60).alias("last"),
+    )
+    end = traded.agg(F.max("date")).first()[0]
+    until = F.coalesce(eastern_date(F.timestamp_micros(F.col("_next") - 1)), F.lit(end))
+    spans = with_next_time(quotes).withColumn("_from", eastern_date("event_time")).withColumn("_to", F.least(until, F.lit(end)))
+    dated = spans.filter(F.col("_from") <= F.col("_to")).withColumn("date", F.explode(F.sequence("_from", "_to")))
+    first = F.greatest("opens", F.ceil(F.unix_micros("event_time") / 60_000_000) * 60)
+    last = F.least("last", F.coalesce(F.floor((F.col("_next") - 1) / 60_000_000) * 60, F.col("last")))
+    cut = dated.join(sessions, "date").withColumns({"_a": first, "_z": last}).filter("_a <= _z")
+    minutes = cut.withColumn("minute", F.explode(F.sequence("_a", "_z", F.lit(60).cast("long")))).withColumn(
+        "minute", F.timestamp_seconds("minute")
+    )
+    return minutes.select(
+        "symbol", "minute", F.col("event_time").alias("source_time"), *PRICE_COLS, "volume",
+        (F.col("event_time") < F.col("minute")).alias("filled"),
+    )
+
+
 def quality_report(raw: DataFrame) -> DataFrame:
     """Per-symbol defect counts (NULL symbol is its own row)."""
     typed = with_event_time(raw)

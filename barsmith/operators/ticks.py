@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.times import floor_to, time_seq_key
+from barsmith.functions.times import eastern_date, floor_to, in_session, time_seq_key
 from barsmith.operators.bars import collapse_bars
 from barsmith.operators.indicators import add_moving_stats
 
@@ -52,6 +52,26 @@ def ohlcv_bars(ticks: DataFrame, seconds: int = 60) -> DataFrame:
     )
 
 
+def session_vwap(ticks: DataFrame) -> DataFrame:
+    """Volume-weighted average price of the regular session per symbol and trading date.
+
+    Prints without a size count as trades only; the average is NULL without volume.
+    """
+    sized = F.when(F.col("size").isNotNull(), F.col("price"))
+    mean = F.sum(F.col("price") * F.col("size")) / F.when(F.sum("size") != 0, F.sum("size"))
+    # Rounding must not push the average out of the range of its prices.
+    bounded = F.greatest(F.least(mean, F.max(sized)), F.min(sized))
+    return (
+        dedup_ticks(ticks.filter(in_session("event_time")))
+        .groupBy("symbol", eastern_date("event_time").alias("trade_date"))
+        .agg(
+            F.when(mean.isNotNull(), F.when(F.min("size") >= 0, bounded).otherwise(mean)).alias("vwap"),
+            F.sum("size").alias("volume"),
+            F.count("*").alias("trades"),
+        )
+    )
+
+
 def tick_indicators(ticks: DataFrame, work_dir: str) -> DataFrame:
     """One-minute bars from prints with 5/20-bar mean close and 5-bar volatility.
 

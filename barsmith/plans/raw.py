@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.operators import raw as R
 from barsmith.plans.sql_common import COLLAPSED_BARS_SQL, EVENT_TIME_SQL, utc
+from barsmith.session import fresh_dir
 from barsmith.sources.tables import read_table
 
 
@@ -27,6 +28,16 @@ def clean_raw_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def raw_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's cleaned quotes carried forward to every session minute.
+
+    Evenly spaced rows for the indicator jobs: a quiet symbol repeats its last quote.
+    """
+    cleaned = fresh_dir(spark, "cleaned")
+    R.clean_raw(_raw(spark, tables_dir)).drop("ingest_at").write.parquet(cleaned)
+    return R.fill_sessions(spark.read.parquet(cleaned))
+
+
 def raw_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Defect counts per symbol."""
     return R.quality_report(_raw(spark, tables_dir))
@@ -136,3 +147,16 @@ SELECT t.symbol, t.event_time, {utc("t.ingest_at")} AS ingest_at, t.close_price,
        coalesce(t.volume = c.volume, false) AS volume_match
 FROM t JOIN c ON t.symbol = c.symbol AND t.event_time = {utc("c.event_time")}
 """
+
+RAW_GAP_FILL_SQL = f"""
+WITH c AS ({CLEAN_RAW_QUOTES_SQL}),
+l AS (SELECT timezone('America/New_York', timezone('UTC', event_time)) AS local FROM c),
+d AS (SELECT DISTINCT CAST(local AS DATE) AS day FROM l
+      WHERE isodow(local) <= 5 AND CAST(local AS TIME) >= TIME '09:30' AND CAST(local AS TIME) < TIME '16:00'),
+g AS (SELECT timezone('UTC', timezone('America/New_York', day + TIME '09:30' + m * INTERVAL 1 MINUTE)) AS minute
+      FROM d, range(390) r(m)),
+s AS (SELECT symbol, minute FROM g, (SELECT DISTINCT symbol FROM c))
+SELECT s.symbol, s.minute, c.event_time AS source_time, c.open_price, c.high_price, c.low_price, c.close_price,
+       c.volume, c.event_time < s.minute AS filled
+FROM s ASOF JOIN c ON c.symbol = s.symbol AND s.minute >= c.event_time
+"""

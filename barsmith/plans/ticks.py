@@ -32,6 +32,11 @@ def ohlcv_bars_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.ohlcv_bars(_ticks(spark, tables_dir), 3600)
 
 
+def session_vwap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume-weighted average price of each symbol's regular sessions."""
+    return T.session_vwap(_ticks(spark, tables_dir))
+
+
 def tick_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minute bars from prints with moving averages and volatility."""
     return T.tick_indicators(_ticks(spark, tables_dir), fresh_dir(spark, "tick-bars"))
@@ -103,3 +108,12 @@ SELECT t.symbol, t.window_start, t.high AS tick_high, t.low AS tick_low, t.volum
                      ELSE t.low >= c.low AND t.high <= c.high END, false) AS inside
 FROM t JOIN c ON t.symbol = c.symbol AND t.window_start = {utc("c.event_time")}
 """
+
+SESSION_VWAP_SQL = """
+WITH t AS (SELECT DISTINCT seq, symbol, price, size,
+                  timezone('America/New_York', event_time) AS local FROM ticks)
+SELECT symbol, CAST(local AS DATE) AS trade_date,
+       sum(price * size) / nullif(sum(size), 0) AS vwap, CAST(sum(size) AS BIGINT) AS volume, count(*) AS trades
+FROM t WHERE isodow(local) <= 5 AND CAST(local AS TIME) >= TIME '09:30' AND CAST(local AS TIME) < TIME '16:00'
+GROUP BY ALL
+"""

@@ -54,14 +54,13 @@ def refresh_universe(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
     Each page's file (``out_dir/symbols/page_id=<id>``) is replaced, one symbol
     per line in table order; the number of symbols saved per page is written
-    to ``out_dir/saved_counts`` from the files just written.  Returns the
-    extracted rows.
+    to ``out_dir/saved_counts``.  If no page has any, both are empty.  Returns
+    the extracted rows.
     """
     symbols = U.page_symbols(read_table(spark, tables_dir, "constituent_pages"))
     target = out_dir or fresh_dir(spark, "universe")
     write_symbol_files(symbols, f"{target}/symbols")
-    files = spark.read.schema("value string, page_id long").text(f"{target}/symbols")
-    saved = files.groupBy("page_id").agg(F.count(F.lit(1)).alias("symbols"))
+    saved = symbols.groupBy("page_id").agg(F.count("*").alias("symbols"))
     saved.write.mode("overwrite").parquet(f"{target}/saved_counts")
     log.info("symbol lists written under %s", target)
     return symbols

@@ -34,18 +34,23 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
 
-    def folders(self, before: int | None = None) -> dict[int, str]:
-        """The folder of each slot after the last commit, or after the last one ``before``."""
+    def last(self, before: int | None = None) -> int | None:
+        """Number of the last complete commit, or of the last one ``before``; None if none."""
         lists = f"{self.path}/lists"
         if not path_exists(self.spark, lists):
-            return {}
+            return None
         fs, top = file_system(self.spark, lists)
-        numbers = [int(x.getPath().getName()) for x in fs.listStatus(top)]
-        for number in sorted(numbers, reverse=True):
-            if (before is None or number < before) and path_exists(self.spark, f"{lists}/{number}/_SUCCESS"):
-                rows = self.spark.read.schema("slot long, folder string").parquet(f"{lists}/{number}")
-                return {r["slot"]: f"{self.path}/{r['folder']}" for r in rows.collect()}
-        return {}
+        numbers = sorted((int(x.getPath().getName()) for x in fs.listStatus(top)), reverse=True)
+        earlier = (n for n in numbers if before is None or n < before)
+        return next((n for n in earlier if path_exists(self.spark, f"{lists}/{n}/_SUCCESS")), None)
+
+    def folders(self, before: int | None = None) -> dict[int, str]:
+        """The folder of each slot after the commit that ``last`` names."""
+        number = self.last(before)
+        if number is None:
+            return {}
+        rows = self.spark.read.schema("slot long, folder string").parquet(f"{self.path}/lists/{number}")
+        return {r["slot"]: f"{self.path}/{r['folder']}" for r in rows.collect()}
 
     def read(self, slots: Iterable[int] | None = None, before: int | None = None) -> DataFrame:
         """All rows, or those of ``slots``."""
