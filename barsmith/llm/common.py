@@ -16,27 +16,62 @@ WORD_BREAKS = "[\\x20\\x09-\\x0D]+"
 """Pattern of the white space between words: ASCII space, tab to carriage return."""
 
 
+BATCH_ROWS, BATCH_BYTES = 2_000, 8 << 20
+"""Most rows and bytes of text that pass to a Python worker at a time."""
+
+
+def bounded_batches(spark: SparkSession) -> None:
+    """Lower the session's limits on batches for Python, which fit rows of numbers.
+
+    Texts take thousands of times as much, and a worker keeps the memory it once needed.
+    """
+    for name, most in (("maxRecordsPerBatch", BATCH_ROWS), ("maxBytesPerBatch", BATCH_BYTES)):
+        name = f"spark.sql.execution.arrow.{name}"
+        held = int(str(spark.conf.get(name)).lower().removesuffix("b"))
+        if held <= 0 or held > most:
+            spark.conf.set(name, str(most))
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written as Parquet in the shared checkpoint folder and read back.
 
     Cuts the lineage: a lost executor costs a reread, not a recomputation.
     """
     spark = df.sparkSession
+    bounded_batches(spark)
     path = fresh_dir(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-SMALL_ROWS = 2_000_000
-"""Rows of a few numbers each that every executor can hold (some 100 MB)."""
+BROADCAST_BYTES = 128 << 20
+"""Estimated size of a table that every executor can hold."""
+ROW_BYTES = 64
+"""What a broadcast row takes besides texts, binaries and arrays."""
+
+
+def estimated_bytes(df: DataFrame) -> Column:
+    """Size of a row of ``df`` in memory."""
+    size = F.lit(ROW_BYTES)
+    for f in df.schema:
+        kind = f.dataType.typeName()
+        if kind in ("string", "binary"):
+            size += F.coalesce(F.octet_length(f.name), F.lit(0))
+        elif kind == "array" and f.dataType.elementType.typeName() in ("string", "binary"):
+            each = F.transform(f.name, lambda x: F.octet_length(x) + 16)
+            size += F.coalesce(F.aggregate(each, F.lit(0), lambda total, x: total + x), F.lit(0))
+        elif kind == "array":
+            size += 8 * F.coalesce(F.array_size(f.name), F.lit(0))
+    return size
 
 
-def if_small(df: DataFrame, most: int = SMALL_ROWS) -> DataFrame:
-    """``df``, which is stored, marked for broadcast if it has at most ``most`` rows.
+def if_small(df: DataFrame, most: int = BROADCAST_BYTES) -> DataFrame:
+    """``df``, which is stored, marked for broadcast if it takes at most ``most`` bytes.
 
-    The default is for narrow rows.  A larger one is joined by a shuffle.
+    A larger one is joined by a shuffle.
     """
-    return F.broadcast(df) if df.count() <= most else df
+    size = df.agg(F.sum(estimated_bytes(df).cast("long"))).first()[0] or 0
+    return F.broadcast(df) if size <= most else df
 
 
 def unused(df: DataFrame, name: str) -> str:
@@ -57,6 +92,7 @@ def numbered(df: DataFrame) -> tuple[DataFrame, str]:
 
 
 def documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    bounded_batches(spark)
     return read_table(spark, tables_dir, "documents").select(*columns)
 
 

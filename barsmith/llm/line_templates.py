@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm.common import SMALL_ROWS, documents, if_small, numbered, stored
+from barsmith.llm.common import documents, if_small, numbered, stored
 from barsmith.llm.quality import let, text_words
 
 LEADING = 2
@@ -112,7 +112,7 @@ def unlike_pairs(pairs: DataFrame, rows: DataFrame, place: str) -> DataFrame:
     )
     return (
         samples.select("place", "sample", F.explode("firsts").alias("first"))
-        .join(if_small(stored(others, "samples"), SMALL_ROWS // SAMPLE), "first")
+        .join(if_small(stored(others, "samples")), "first")
         .where(similarity(F.col("sample"), F.col("other")) < ALIKE)
         .select("place", "first", F.xxhash64("sample").alias("content"))
     )
