@@ -52,13 +52,19 @@ def newest_bars(bars: DataFrame) -> DataFrame:
 def start_latest_quotes(
     bars_stream: DataFrame, table_path: str, checkpoint: str, trigger: dict = EVERY_MINUTE
 ) -> StreamingQuery:
-    """Log the newest bar of each symbol that had rows since the last trigger."""
+    """Log the newest bar of each symbol whose newest bar changed since the last trigger."""
+    newest = newest_bars(bars_stream)
+    create_batches(bars_stream.sparkSession, table_path, newest.schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table_path, batch_id, checkpoint)
+        # A cached batch mustn't be sorted: Spark looks up its order by columns that it lacks.
+        rows = batch.repartition("symbol").persist()
+        changed = changed_rows(rows, table_path, "symbol", "event_time", batch_id, checkpoint)
+        write_batch(changed, table_path, batch_id, checkpoint)
+        rows.unpersist()
 
     writer = (
-        newest_bars(bars_stream).writeStream.outputMode("update")
+        newest.writeStream.outputMode("update")
         .foreachBatch(store)
         .option("checkpointLocation", checkpoint)
     )
