@@ -77,7 +77,9 @@ def add_rsi(
     group = [*series_cols, "_b"]
 
     if bucket_seconds is None:
-        rows = df if BUCKET_WIDTH in df.columns else with_bucket_width(df, series_cols, order_cols[0])
+        rows = df
+        if BUCKET_WIDTH not in df.columns:
+            rows = with_bucket_width(df, series_cols, order_cols[0], next_col=fallback)
         rows = rows.withColumn("_b", width_bucket(order_cols[0], fallback))
         if BUCKET_WIDTH not in df.columns:
             rows = rows.drop(BUCKET_WIDTH)

@@ -97,7 +97,7 @@ def indicators_with_rsi(
         "symbol", "event_time", "ingest_at", "close_price", "volume"
     )
     # One bucket plan serves both the frames and the RSI passes.
-    typed = with_bucket_width(typed, ["symbol"], "event_time")
+    typed = with_bucket_width(typed, ["symbol"], "event_time", next_col="ingest_at")
     stats = add_moving_stats(typed, "close_price")
     rows = add_rsi(
         stats, "close_price", ["symbol"], list(RAW_ORDER_COLS), checkpoint_dir=fresh_dir(spark, "rsi")

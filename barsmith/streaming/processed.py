@@ -64,7 +64,7 @@ def with_changes(rows: DataFrame) -> DataFrame:
         return stats | {"changed": F.max("new").over(w.rowsBetween(-LATER, Window.currentRow))}
 
     found = rolling(
-        with_bucket_width(rows, ["symbol"], "event_time"), ["symbol"], asc(RAW_ORDER_COLS), desc(RAW_ORDER_COLS),
+        with_bucket_width(rows, ["symbol"], "event_time", next_col="ingest_at"), ["symbol"], asc(RAW_ORDER_COLS), desc(RAW_ORDER_COLS),
         width_bucket("event_time", "ingest_at"), LATER, columns,
     )
     return found.withColumns({c: F.when(F.col("changed"), F.col(f"_{c}")).otherwise(F.col(c)) for c in STATS})
