@@ -281,3 +281,17 @@ def test_spark_validation_matches_python(spark, text):
         got.status == want[0] == "accepted"
         and all((a == b) or (a != a and b != b) for a, b in zip(tuple(got)[1:], want[1:]))
     )
+
+
+def test_messages_of_one_batch_keep_their_own_fields(spark):
+    from barsmith.functions.messages import classify_messages
+
+    nan = BASE_MSG.replace("11.0", "NaN").replace("100", str(2**62 + 1))
+    texts = [BASE_MSG, nan, None, BASE_MSG[:40], BASE_MSG.replace('"AAA"', '"BBB"')]
+    rows = [(i, None if t is None else bytearray(t.encode())) for i, t in enumerate(texts)]
+    found = classify_messages(spark.createDataFrame(rows, "i int, value binary").coalesce(1))
+    got = [tuple(r) for r in found.orderBy("i").select("q.status", "q.symbol", "q.volume").collect()]
+    assert got == [
+        ("accepted", "AAA", 100), ("accepted", "AAA", 2**62 + 1), ("malformed", None, None),
+        ("malformed", None, None), ("accepted", "BBB", 100),
+    ]
