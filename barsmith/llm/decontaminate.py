@@ -3,6 +3,7 @@
 An item that may differ by k edits is cut into k + 1 pieces: whatever the edits,
 one piece stays whole.  An Aho-Corasick automaton finds the pieces in each
 document, and Myers' bit-parallel edit distance checks the text around a hit.
+An item too short for edits must stand there as whole words.
 """
 
 from __future__ import annotations
@@ -44,6 +45,8 @@ class ItemSearch:
             if not body:
                 continue
             budget = int(len(body) * edit_rate)
+            if not budget:
+                body = f" {body} "
             masks: dict[str, int] = {}
             for i, char in enumerate(body):
                 masks[char] = masks.get(char, 0) | 1 << i
@@ -63,7 +66,7 @@ class ItemSearch:
         """
         if not self.items:
             return []
-        body = plain(text)
+        body = f" {plain(text)} "
         spans: dict[int, list[list[int]]] = {}
         for last, places in self.pieces.iter(body):
             for item, end in places:
@@ -86,7 +89,8 @@ class ItemSearch:
                 ),
             )
             if best[0] <= budget:
-                found.append((item_id, best[0], max(0, best[1])))
+                # The text has a space before it here, and so has a whole-word item.
+                found.append((item_id, best[0], max(0, best[1] - bool(budget))))
         return found
 
 

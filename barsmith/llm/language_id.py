@@ -132,14 +132,16 @@ class LanguageModel:
 
 
 def fit_languages(labelled: DataFrame, per_language: int = 600) -> LanguageModel | None:
-    """Fits on about ``per_language`` rows of each language of ``labelled``.
+    """Fits on about ``per_language`` different texts of each language of ``labelled``.
 
-    ``labelled`` has ``text`` and ``lang``.  Rows are chosen by a hash of their
-    text, so the sample is the same in every run, and only their trigram vectors
-    reach the driver.  None if there is no labelled text with a letter.
+    ``labelled`` has ``text`` and ``lang``.  Texts are chosen by their hash, so the
+    sample is the same in every run, and only their trigram vectors reach the driver.
+    Repeated texts count once: a language that has few is learned from all of them.
+    None if there is no labelled text with a letter.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    different = usable.groupBy("lang").agg(F.approx_count_distinct("text", 0.02).alias("n"))
+    sizes = {r["lang"]: max(1, r["n"]) for r in different.collect()}
     if not sizes:
         return None
     share = F.create_map(
@@ -160,6 +162,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 600) -> LanguageModel
     rows = (
         usable.where(place < share[F.col("lang")])
         .select("lang", "text")
+        .distinct()
         .mapInPandas(vectors, "lang string, at binary, weight binary")
         .limit(2 * per_language * len(sizes))
         .collect()

@@ -3,7 +3,8 @@
 Each text is measured with Spark functions.  KLL quantile sketches of every measure
 are built for each pair of language and source and merged for each language.  A text
 goes if a measure lies far above what is usual both in its language and in its
-source, so neither a language's habits nor a source of junk sets the rule alone.
+source.  A source's own habits may raise its language's limit by half at most, so that
+a source of nothing but junk doesn't excuse itself.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ FLOORS = {
 """Measures, and how far above the median each may always be."""
 SPREADS = 6
 """Times the distance from median to upper quartile that a measure may be above the median."""
+MOST_RAISED = 1.5
+"""Times its language's limit that a source's limit may be."""
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -121,8 +124,8 @@ def measured(docs: DataFrame) -> DataFrame:
 def thresholds(rows: DataFrame, ratios: dict[str, Column]) -> DataFrame:
     """The largest usual value of each ratio for each ``lang`` and ``source``.
 
-    It is the larger of the language's and the source's own: the median plus some
-    spreads, as the sketches have them.
+    It is the language's or, if larger, the source's own, up to ``MOST_RAISED`` times the
+    language's: the median plus some spreads, as the sketches have them.
     """
     sketches = rows.groupBy("lang", "source").agg(
         *(F.kll_sketch_agg_double(ratio).alias(name) for name, ratio in ratios.items())
@@ -134,12 +137,16 @@ def thresholds(rows: DataFrame, ratios: dict[str, Column]) -> DataFrame:
         middle, upper = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.5, 0.75))
         return middle + F.greatest(F.lit(FLOORS[name]), SPREADS * (upper - middle))
 
+    def bounded(name: str) -> Column:
+        whole = F.col(f"{name}_of")
+        return F.greatest(whole, F.least(F.col(name), MOST_RAISED * whole))
+
     own = sketches.select("lang", "source", *(limit(n).alias(n) for n in ratios))
     whole = merged.select(F.col("lang").alias("of"), *(limit(n).alias(f"{n}_of") for n in ratios))
     return own.join(whole, F.col("lang").eqNullSafe(F.col("of"))).select(
         F.col("lang").alias("of_lang"),
         F.col("source").alias("of_source"),
-        F.struct(*(F.greatest(n, f"{n}_of").alias(n) for n in ratios)).alias("limits"),
+        F.struct(*(bounded(n).alias(n) for n in ratios)).alias("limits"),
     )
 
 

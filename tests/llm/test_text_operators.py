@@ -216,6 +216,34 @@ def test_languages_of_unseen_texts(spark):
     assert all(r["lang"] == r["lang_pred"] for r in language_id.identify(asked, model, ["lang"]).collect())
 
 
+def test_a_language_of_few_repeated_texts_is_learned(spark):
+    own = {"en": "the and of to in is that", "de": "der die und das ist nicht ein", "fr": "le la et les des est une"}
+    for seed in range(3):
+        pick = random.Random(seed)
+        few = [" ".join(pick.choices(own["fr"].split(), k=30)) for _ in range(5)]
+        rows = [(" ".join(pick.choices(own[k].split(), k=30)), k) for k in ("en", "de") for _ in range(1000)]
+        rows += [(pick.choice(few), "fr") for _ in range(1000)]
+        model = language_id.fit_languages(spark.createDataFrame(rows, "text string, lang string"), 100)
+        asked = spark.createDataFrame([(" ".join(own["fr"].split() * 3),)], "text string")
+        assert language_id.identify(asked, model, []).first()["lang_pred"] == "fr"
+
+
+def test_short_items_match_whole_words_only():
+    search = decontaminate.ItemSearch([(1, "art"), (2, "Modern art!")])
+    assert search.find("A party started") == []
+    assert search.find("Art") == [(1, 0, 0)]
+    assert search.find("fine art, here") == [(1, 0, 5)]
+    assert sorted(search.find("of modern art")) == [(1, 0, 10), (2, 0, 3)]
+
+
+def test_a_source_of_junk_does_not_excuse_itself(spark):
+    usual = [(i, prose(i, 80), "en", "web") for i in range(400)]
+    junk = [(1000 + i, prose(i, 80).replace(" ", " $# "), "en", "junk") for i in range(20)]
+    table = spark.createDataFrame([*usual, *junk], "doc_id long, text string, lang string, source string")
+    kept = {r["doc_id"] for r in quality.good_documents(table).collect()}
+    assert kept == set(range(400))
+
+
 def test_archives_return_every_page(spark, tmp_path):
     pages = [(1, "u", "<p>a</p>"), (2, "v", "<p>a</p>"), (3, None, None), (4, "w x", ""), (5, "z", "ä")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
