@@ -74,8 +74,9 @@ EXAMPLES = (
     sentences like the article.</p></div><form><p>Leave a reply</p></form></section></article>
     <div class="sidebar"><h2>Latest</h2><ul><li><a>Other</a></li></ul></div></div>
     <footer><p>Imprint</p></footer><div class="cookie notice"><p>We use cookies.</p></div></body>""",
+    *["<article>A plain page whose only element holds the whole text, without a menu or a footer.</article>"] * 6,
 )
-"""Labelled pages that are always counted: kinds of chrome a sample may lack."""
+"""Labelled pages that are always counted: kinds of chrome and plain pages a sample may lack."""
 
 
 class Node:
@@ -105,20 +106,31 @@ class Node:
 
 
 def read_page(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
-    """Block elements of a page, parents first, and its text blocks with their element."""
+    """Block elements of a page, parents first, and its text blocks with their element.
+
+    Text that stands directly in the page's body, or in no element at all, gets a
+    paragraph of its own, since the body frames both the article and its surroundings.
+    """
     nodes = [Node("html", -1, set())]
     blocks: list[tuple[int, str]] = []
     open_tags: list[tuple[str, int]] = [("html", 0)]
     run: list[str] = []
-    links = 0
+    links = linked = 0
 
     def flush() -> None:
+        nonlocal linked
         if run:
             text = " ".join("".join(run).split())
+            own = open_tags[-1][1]
             if text:
-                blocks.append((open_tags[-1][1], text))
-                nodes[open_tags[-1][1]].size += len(text)
+                if nodes[own].tag in PAGE_TAGS:
+                    nodes.append(Node("p", own, set()))
+                    own = len(nodes) - 1
+                blocks.append((own, text))
+                nodes[own].size += len(text)
+            nodes[own].linked += linked
             run.clear()
+            linked = 0
 
     def close(names: tuple[str, ...], within: set[str]) -> None:
         for depth in range(len(open_tags) - 1, 0, -1):
@@ -139,7 +151,7 @@ def read_page(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
             text = html.unescape(text) if "&" in text else text
             run.append(text)
             if links:
-                nodes[open_tags[-1][1]].linked += len(text)
+                linked += len(text)
         if not found:
             break
         at = found.end()
@@ -287,7 +299,8 @@ class PageModel:
 def fit_pages(pages: DataFrame, sample: int = 2000) -> PageModel:
     """Counts over about ``sample`` pages whose markup has exactly one article.
 
-    Pages are chosen by a hash of their html, so every run learns from the same.
+    Pages are chosen by a hash of their html, so every run learns from the same.  Those of
+    100,000 characters or more are never learned from, to bound what reaches the driver.
     """
     share = sample / max(1, pages.count())
     place = F.pmod(F.xxhash64("html"), F.lit(1_000_003)) / 1_000_003

@@ -264,6 +264,15 @@ def test_main_text_leaves_out_what_frames_it():
     assert main_text.PageModel([page]).main_text(page) == "Title\n\nLong text & more of it."
 
 
+def test_text_directly_in_the_body_is_main_text():
+    model = main_text.PageModel([])
+    text = "This text stands directly in the body and tells its story in whole sentences. " * 2
+    menu = "<nav><ul><li><a href='/'>Home</a></li><li><a href='/news'>News</a></li></ul></nav>"
+    for page in (text, f"<body>{text}</body>", f"<html><body>{menu}{text}<footer>Imprint</footer></body></html>"):
+        assert model.main_text(page) == text.strip()
+    assert model.main_text(f"<body>{menu}</body>") == ""
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     import corpus_pipeline
 
