@@ -17,12 +17,22 @@ from barsmith.functions.times import eastern_date
 from barsmith.operators.indicators import (
     RAW_ORDER_COLS,
     add_moving_stats,
+    asc,
+    desc,
     normalize_raw,
     raw_indicators,
 )
 from barsmith.operators.raw import clean_raw
-from barsmith.operators.rolling import BUCKET_WIDTH, rolling, width_bucket, with_bucket_width
+from barsmith.operators.rolling import (
+    BUCKET_WIDTH,
+    moving_stats,
+    rolling,
+    rolling_with_subset,
+    width_bucket,
+    with_bucket_width,
+)
 from barsmith.operators.rsi import add_rsi
+from barsmith.operators.small import small_table
 from barsmith.plans.raw import CLEAN_RAW_QUOTES_SQL
 from barsmith.plans.sql_common import EVENT_TIME_SQL
 from barsmith.session import fresh_dir
@@ -228,36 +238,38 @@ def compute_indicators_incremental(
     whose values change because late rows entered their frames (``revised``).
 
     Values follow the full-table job.  Old rows are compared with their values
-    over the rows ingested up to ``cutoff`` (what the processed table held);
-    tied copies are matched by their position among equal rows.  The
-    processed table then gets the new rows and the revised rows in place of
-    their previous versions.  Only symbols with rows after the cutoff are
-    recomputed.  Without ``processed_path`` the table as of the cutoff is first
-    built (for those symbols) in a fresh folder.  Returns the changed rows.
+    over the rows ingested up to ``cutoff`` (what the processed table held); one pass
+    over the buckets gives both.  The processed table then gets the new rows and the
+    revised rows in place of their previous versions.  Only symbols with rows after
+    the cutoff are recomputed.  Without ``processed_path`` the table as of the cutoff is
+    first built (for those symbols) in a fresh folder.  Returns the changed rows.
     """
     stamp = _run_stamp(spark)
     typed = normalize_raw(read_table(spark, tables_dir, "raw_quotes")).select(
         "symbol", "event_time", "ingest_at", "close_price", "volume"
     )
-    # Only symbols with rows after the cutoff can change: both frame passes
-    # run over those symbols alone.
+    # Only symbols with rows after the cutoff can change.
     touched = typed.filter(F.col("ingest_at") > F.lit(cutoff)).select(F.col("symbol").alias("_s")).distinct()
+    touched = small_table(touched, "changed-symbols")
     typed = typed.join(touched, F.col("symbol").eqNullSafe(F.col("_s")), "left_semi")
-    tie = Window.partitionBy("symbol", *RAW_ORDER_COLS).orderBy(F.lit(1))
-    typed = typed.withColumn("_dup", F.row_number().over(tie))
-    order = [*RAW_ORDER_COLS, "_dup"]
     stats = ("sma_5", "sma_20", "volatility")
-    full = add_moving_stats(typed, "close_price", order_cols=order)
-    old_rows = typed.filter(F.col("ingest_at") <= F.lit(cutoff))
-    old = add_moving_stats(old_rows, "close_price", order_cols=order).select(
-        "symbol", *RAW_ORDER_COLS, "_dup", *[F.col(c).alias(f"_old_{c}") for c in stats]
-    )
-    key = ["symbol", *RAW_ORDER_COLS, "_dup"]
-    cond = None
-    for c in key:
-        e = full[c].eqNullSafe(old[c])
-        cond = e if cond is None else cond & e
-    j = full.join(old, cond, "left").select(full["*"], *[old[f"_old_{c}"] for c in stats])
+    j = rolling_with_subset(
+        with_bucket_width(typed, ["symbol"], "event_time", next_col="ingest_at").withColumn(
+            "_known", F.col("ingest_at") <= F.lit(cutoff)
+        ),
+        ["symbol"],
+        asc(RAW_ORDER_COLS),
+        desc(RAW_ORDER_COLS),
+        width_bucket("event_time", "ingest_at"),
+        19,
+        moving_stats("close_price"),
+        "_known",
+        "_old_",
+    ).drop(BUCKET_WIDTH)
+    if processed_path is None:
+        both = fresh_dir(spark, "indicators-compared")
+        j.write.parquet(both)
+        j = spark.read.schema(j.schema).parquet(both)
 
     def differs(c: str) -> Column:
         a, b = F.col(c), F.col(f"_old_{c}")
@@ -266,7 +278,7 @@ def compute_indicators_incremental(
         same = (a.isNull() & b.isNull()) | both_nan | F.coalesce(close & ~F.isnan(a) & ~F.isnan(b), F.lit(False))
         return ~same
 
-    is_new = F.col("ingest_at") > F.lit(cutoff)
+    is_new = ~F.col("_known")
     revised = ~is_new & (differs("sma_5") | differs("sma_20") | differs("volatility"))
     changes = j.filter(is_new | revised).select(
         "symbol", "event_time", "close_price", "volume", *stats,
@@ -275,7 +287,7 @@ def compute_indicators_incremental(
 
     target = processed_path or fresh_dir(spark, "processed-incremental")
     if processed_path is None:
-        as_of_cutoff = old.select(
+        as_of_cutoff = j.filter("_known").select(
             "symbol", "event_time", "close_price", "volume",
             *[F.col(f"_old_{c}").alias(c) for c in stats], stamp.alias("processed_at"),
         )
@@ -291,23 +303,31 @@ def compute_indicators_incremental(
 
 def merge_revisions(processed: DataFrame, changes: DataFrame, stamp: Column) -> DataFrame:
     """Processed rows with revised rows swapped for their new values and new
-    rows added.  Equal stored rows are matched one to one by occurrence."""
+    rows added.  Equal stored rows are matched one to one.
+
+    Only the hours that hold a revised row are searched for previous versions.
+    """
     stats = ("sma_5", "sma_20", "volatility")
     value_cols = ["symbol", "event_time", "close_price", "volume", *stats]
-    occ = Window.partitionBy(*value_cols).orderBy(F.lit(1))
-    stored = processed.withColumn("_occ", F.row_number().over(occ))
-    previous = (
-        changes.filter("revised")
-        .select("symbol", "event_time", "close_price", "volume", *[F.col(f"_old_{c}").alias(c) for c in stats])
-        .withColumn("_occ", F.row_number().over(occ))
+    previous = changes.filter("revised").select(
+        "symbol", "event_time", "close_price", "volume", *[F.col(f"_old_{c}").alias(c) for c in stats]
+    )
+    hour = F.date_trunc("hour", "event_time")
+    hours = small_table(previous.select(F.col("symbol").alias("_s"), hour.alias("_hour")).distinct(), "revised-hours")
+    within = F.col("symbol").eqNullSafe(F.col("_s")) & hour.eqNullSafe(F.col("_hour"))
+
+    # Of equal rows, as many stored ones go as there are previous versions.
+    equal = Window.partitionBy(*value_cols)
+    searched = (
+        processed.join(hours, within, "left_semi").withColumn("_stored", F.lit(True))
+        .unionByName(previous.withColumn("_stored", F.lit(False)), allowMissingColumns=True)
+        .withColumn("_revised", F.count_if(~F.col("_stored")).over(equal))
+        .withColumn("_occ", F.row_number().over(equal.orderBy(F.desc("_stored"))))
+        .filter(F.col("_stored") & (F.col("_occ") > F.col("_revised")))
+        .select(processed.columns)
     )
-    cond = None
-    for c in [*value_cols, "_occ"]:
-        e = stored[c].eqNullSafe(previous[c])
-        cond = e if cond is None else cond & e
-    kept = stored.join(previous, cond, "left_anti").drop("_occ")
     fresh = changes.select(*value_cols, stamp.alias("processed_at"))
-    return kept.unionByName(fresh)
+    return processed.join(hours, within, "left_anti").unionByName(searched).unionByName(fresh)
 
 
 # DuckDB statements stating the jobs' rows.  The run stamp ``processed_at`` has no fixed value,
