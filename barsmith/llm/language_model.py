@@ -70,49 +70,57 @@ class Hmm:
     def log10(self, encoded: list[np.ndarray]) -> np.ndarray:
         """log10 likelihood of each sequence of symbol ids, by the scaled forward recursion."""
         out = np.zeros(len(encoded))
+        onward, emits = np.ascontiguousarray(self.moves.T), np.ascontiguousarray(self.emits.T)
         for own, ids, active in side_by_side(encoded):
             scales, now = np.ones(ids.shape), None
             for t, n in enumerate(active):
-                now = self.start if now is None else now[:n] @ self.moves
-                now = now * self.emits[ids[t, :n]]
-                total = now.sum(1)
+                now = self.start[:, None] if now is None else onward @ now[:, :n]
+                now = now * emits.take(ids[t, :n], axis=1)
+                total = now.sum(0)
                 scales[t, :n] = total
-                now /= total[:, None]
+                now /= total
             out[own] = np.log10(scales).sum(0)
         return out
 
     def expect(self, encoded: list[np.ndarray], into: Expected) -> None:
-        """Adds the expected counts of the sequences to ``into``, by forward and backward passes."""
-        moves, emits = self.moves.astype(np.float32), self.emits.astype(np.float32)
-        back = np.ascontiguousarray(moves.T)
+        """Adds the expected counts of the sequences to ``into``, by forward and backward passes.
+
+        Arrays have a row for each state and hold the texts' first tokens, then their second
+        ones and so on, so that numpy works along many texts at a time.
+        """
+        moves, emits = self.moves.astype(np.float32), self.emits.T.astype(np.float32, order="C")
+        onward = np.ascontiguousarray(moves.T)
         for _, ids, active in side_by_side(encoded):
-            shown = emits[ids]
-            values = np.empty_like(shown)
-            now = self.start.astype(np.float32)
+            flat = ids[np.arange(ids.shape[1]) < active[:, None]].astype(np.intp)
+            ends = np.cumsum(active)
+            times = [slice(end - n, end) for end, n in zip(ends, active, strict=True)]
+            shown = emits.take(flat, axis=1)
+            values, scales = np.empty_like(shown), np.empty(len(flat), np.float32)
+            now = self.start.astype(np.float32)[:, None]
             for t, n in enumerate(active):
-                own = shown[t, :n]
-                now = (now[:n] @ moves if t else now) * own
-                total = now.sum(1, keepdims=True)
-                into.log += float(np.log(total).sum(dtype=float))
-                now /= total
+                own = shown[:, times[t]]
+                now = (onward @ now[:, :n] if t else now) * own
+                total = now.sum(0)
+                scales[times[t]] = total
+                share = 1 / total
+                now *= share
                 # The backward pass needs each emission over the scale of its time.
-                own /= total
-                values[t, :n] = now
-            after = np.ones((ids.shape[1], STATES), np.float32)
+                own *= share
+                values[:, times[t]] = now
+            into.log += float(np.log(scales).sum(dtype=float))
+            after = np.ones((STATES, ids.shape[1]), np.float32)
             joint = np.zeros((STATES, STATES))
             for t in range(len(active) - 1, 0, -1):
                 n = active[t]
-                ahead = shown[t, :n] * after[:n]
-                joint += values[t - 1, :n].T @ ahead
-                values[t, :n] *= after[:n]
-                after[:n] = ahead @ back
-            values[0] *= after
+                ahead = shown[:, times[t]] * after[:, :n]
+                joint += values[:, times[t - 1]][:, :n] @ ahead.T
+                values[:, times[t]] *= after[:, :n]
+                after[:, :n] = moves @ ahead
+            values[:, times[0]] *= after
             into.moves += self.moves * joint
-            into.start += values[0].sum(0)
-            reached = np.arange(ids.shape[1]) < active[:, None]
-            flat, likely = ids[reached], values[reached]
+            into.start += values[:, times[0]].sum(1)
             for s in range(STATES):
-                into.emits[:, s] += np.bincount(flat, likely[:, s], len(into.emits))
+                into.emits[:, s] += np.bincount(flat, values[s], len(into.emits))
 
 
 class Expected:
