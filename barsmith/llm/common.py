@@ -35,12 +35,13 @@ def bounded_batches(spark: SparkSession) -> None:
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written as Parquet in the shared checkpoint folder and read back.
 
-    Cuts the lineage: a lost executor costs a reread, not a recomputation.
+    Cuts the lineage: a lost executor costs a reread, not a recomputation.  Zstandard
+    takes much less room for texts than Spark's default codec.
     """
     spark = df.sparkSession
     bounded_batches(spark)
     path = fresh_dir(spark, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
