@@ -26,8 +26,11 @@ SETTLED = 1e-3
 """Relative gain in log-likelihood below which a Baum-Welch pass is the last."""
 
 END, OTHER = 0, 1
-CELLS = 1_000_000
-"""Tokens of texts that are processed side by side."""
+CELLS, WAITING = 500_000, 2_000_000
+"""Tokens of texts that are processed side by side, and tokens from which such texts are chosen."""
+SCALED = 4
+"""Tokens between two scalings of the recursions' values, so that these stay within the
+range of single precision."""
 
 
 def words(text: str) -> list[bytes]:
@@ -67,60 +70,67 @@ class Hmm:
             emits / emits.sum(0),
         )
 
+    def forward(
+        self, shown: np.ndarray, times: list[slice], last: np.ndarray
+    ) -> tuple[np.ndarray, dict[int, np.ndarray], np.ndarray]:
+        """Joint probabilities of each token's state and the text up to it, scaled.
+
+        ``shown`` has the tokens' emission probabilities.  Values shrink with every token,
+        so at some times each text's are scaled to a sum of one.  Also returns the factors
+        at these times, and the texts' log-likelihoods.
+        """
+        values, factors = np.empty_like(shown), {}
+        log, one = np.zeros(len(last)), np.ones(STATES, shown.dtype)
+        moves = self.moves.astype(shown.dtype)
+        np.multiply(shown[times[0]], self.start, out=values[times[0]])
+        for t in range(1, len(times)):
+            now, n = values[times[t]], times[t].stop - times[t].start
+            np.matmul(values[times[t - 1]][:n], moves, out=now)
+            now *= shown[times[t]]
+            if t % SCALED == 0:
+                total = now @ one
+                factors[t] = (1 / total)[:, None]
+                now *= factors[t]
+                log[:n] += np.log(total)
+        return values, factors, log + np.log(values[last] @ one)
+
     def log10(self, encoded: list[np.ndarray]) -> np.ndarray:
         """log10 likelihood of each sequence of symbol ids, by the scaled forward recursion."""
         out = np.zeros(len(encoded))
-        onward, emits = np.ascontiguousarray(self.moves.T), np.ascontiguousarray(self.emits.T)
-        for own, ids, active in side_by_side(encoded):
-            scales, now = np.ones(ids.shape), None
-            for t, n in enumerate(active):
-                now = self.start[:, None] if now is None else onward @ now[:, :n]
-                now = now * emits.take(ids[t, :n], axis=1)
-                total = now.sum(0)
-                scales[t, :n] = total
-                now /= total
-            out[own] = np.log10(scales).sum(0)
+        for own, ids, times, last in side_by_side(encoded):
+            out[own] = self.forward(self.emits.take(ids, axis=0), times, last)[2] / np.log(10)
         return out
 
     def expect(self, encoded: list[np.ndarray], into: Expected) -> None:
         """Adds the expected counts of the sequences to ``into``, by forward and backward passes.
 
-        Arrays have a row for each state and hold the texts' first tokens, then their second
-        ones and so on, so that numpy works along many texts at a time.
+        The backward values take the forward ones' factors, so that their products are the
+        states' probabilities.  What needs no order is done for all tokens at once.
+        Emissions count relative to their symbol's mean, which keeps rare words in range.
         """
-        moves, emits = self.moves.astype(np.float32), self.emits.T.astype(np.float32, order="C")
-        onward = np.ascontiguousarray(moves.T)
-        for _, ids, active in side_by_side(encoded):
-            flat = ids[np.arange(ids.shape[1]) < active[:, None]].astype(np.intp)
-            ends = np.cumsum(active)
-            times = [slice(end - n, end) for end, n in zip(ends, active, strict=True)]
-            shown = emits.take(flat, axis=1)
-            values, scales = np.empty_like(shown), np.empty(len(flat), np.float32)
-            now = self.start.astype(np.float32)[:, None]
-            for t, n in enumerate(active):
-                own = shown[:, times[t]]
-                now = (onward @ now[:, :n] if t else now) * own
-                total = now.sum(0)
-                scales[times[t]] = total
-                share = 1 / total
-                now *= share
-                # The backward pass needs each emission over the scale of its time.
-                own *= share
-                values[:, times[t]] = now
-            into.log += float(np.log(scales).sum(dtype=float))
-            after = np.ones((STATES, ids.shape[1]), np.float32)
-            joint = np.zeros((STATES, STATES))
-            for t in range(len(active) - 1, 0, -1):
-                n = active[t]
-                ahead = shown[:, times[t]] * after[:, :n]
-                joint += values[:, times[t - 1]][:, :n] @ ahead.T
-                values[:, times[t]] *= after[:, :n]
-                after[:, :n] = moves @ ahead
-            values[:, times[0]] *= after
-            into.moves += self.moves * joint
-            into.start += values[:, times[0]].sum(1)
+        mean = self.emits.mean(1)
+        emits, rarity = (self.emits / mean[:, None]).astype(np.float32), np.log(mean)
+        onward = self.moves.T.astype(np.float32, order="C")
+        for _, ids, times, last in side_by_side(encoded):
+            ahead = emits.take(ids, axis=0)
+            values, factors, log = self.forward(ahead, times, last)
+            into.log += float(log.sum() + rarity.take(ids).sum())
+            after = np.empty_like(values)
+            after[last] = 1 / values[last].sum(1, keepdims=True)
+            for t in range(len(times) - 1, 0, -1):
+                now, n = ahead[times[t]], times[t].stop - times[t].start
+                now *= after[times[t]]
+                if t in factors:
+                    now *= factors[t]
+                np.matmul(now, onward, out=after[times[t - 1]][:n])
+            first = len(last)
+            active = np.array([x.stop - x.start for x in times])
+            before = np.arange(first, len(ids)) - np.repeat(active[:-1], active[1:])
+            into.moves += self.moves * (values.take(before, axis=0).T @ ahead[first:])
+            values *= after
+            into.start += values[:first].sum(0)
             for s in range(STATES):
-                into.emits[:, s] += np.bincount(flat, values[s], len(into.emits))
+                into.emits[:, s] += np.bincount(ids, values[:, s], len(into.emits))
 
 
 class Expected:
@@ -135,19 +145,26 @@ class Expected:
 
 def side_by_side(
     encoded: list[np.ndarray],
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Sequences of like length as columns: their places, ids and texts left at each time."""
+) -> Iterator[tuple[np.ndarray, np.ndarray, list[slice], np.ndarray]]:
+    """Groups of sequences of like length, the longest first.
+
+    Gives their places and their ids in order of time: all first ids, then all second ones
+    and so on.  Also gives each time's slice of the ids, and where each sequence ends.
+    """
     sizes = np.array([len(x) for x in encoded])
     order = np.argsort(-sizes, kind="stable")
+    sums = np.cumsum(sizes[order])
     at = 0
     while at < len(order):
-        longest = sizes[order[at]]
-        own = order[at : at + max(1, CELLS // longest)]
-        ids = np.zeros((longest, len(own)), np.int32)
+        room = sums[at] - sizes[order[at]] + CELLS
+        own = order[at : max(at + 1, np.searchsorted(sums, room, "right"))]
+        active = np.searchsorted(-sizes[own], -np.arange(sizes[own[0]]))
+        starts = np.cumsum(active) - active
+        ids = np.empty(active.sum(), np.intp)
         for column, i in enumerate(own):
-            ids[: sizes[i], column] = encoded[i]
-        active = len(own) - np.searchsorted(np.sort(sizes[own]), np.arange(longest), "right")
-        yield own, ids, active
+            ids[starts[: sizes[i]] + column] = encoded[i]
+        times = [slice(x, x + n) for x, n in zip(starts.tolist(), active.tolist(), strict=True)]
+        yield own, ids, times, starts[sizes[own] - 1] + np.arange(len(own))
         at += len(own)
 
 
@@ -197,6 +214,18 @@ def sequences(column: pd.Series) -> list[np.ndarray]:
     return [np.frombuffer(x, "<i4") for x in column]
 
 
+def gathered(batches: Iterator[pd.DataFrame]) -> Iterator[list[np.ndarray]]:
+    """Sequences of several batches, so that long ones meet others of like length."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting += sequences(batch["ids"])
+        size += int(batch["ids"].map(len).sum()) // 4
+        if size >= WAITING:
+            yield waiting
+            waiting, size = [], 0
+    yield waiting
+
+
 def baum_welch(encoded: DataFrame, model: Hmm, counts: np.ndarray) -> tuple[Hmm, float]:
     """The model after one pass over all ``ids`` of ``encoded``, and their log-likelihood
     before it.
@@ -207,8 +236,8 @@ def baum_welch(encoded: DataFrame, model: Hmm, counts: np.ndarray) -> tuple[Hmm,
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = Expected(len(counts))
-        for batch in batches:
-            shared.value.expect(sequences(batch["ids"]), own)
+        for waiting in gathered(batches):
+            shared.value.expect(waiting, own)
         seen = np.flatnonzero(own.emits.any(1))
         table = np.vstack([np.full(STATES, own.log), own.start, own.moves, own.emits[seen]])
         symbol = np.r_[np.arange(-STATES - 2, 0), seen]

@@ -6,7 +6,7 @@ from itertools import product
 
 import numpy as np
 
-from barsmith.llm.language_model import STATES, Expected, Hmm
+from barsmith.llm.language_model import STATES, Expected, Hmm, side_by_side
 
 
 def test_counts_equal_those_of_all_paths():
@@ -32,3 +32,39 @@ def test_counts_equal_those_of_all_paths():
     assert np.isclose(found.log, sum(logs) * np.log(10), rtol=1e-5)
     for name in ("start", "moves", "emits"):
         assert np.allclose(getattr(found, name), getattr(want, name), rtol=1e-4, atol=1e-5)
+
+
+def test_long_texts_equal_a_recursion_of_single_steps():
+    pick = np.random.default_rng(2)
+    counts = np.array([9.0, 1, 700, 40, 2])
+    model = Hmm.from_counts(pick.random(STATES), pick.random((STATES, STATES)) * 9, pick.random((5, STATES)) * 99, counts)
+    texts = [pick.integers(0, 5, size).astype("<i4") for size in (70, 16, 17, 1, 33, 70, 400)]
+    logs, emits, moves = [], np.zeros((5, STATES)), np.zeros((STATES, STATES))
+    for ids in texts:
+        shown, before, log = model.emits[ids], [model.start], 0.0
+        for own in shown:
+            now = before[-1] * own
+            log += np.log10(now.sum())
+            before.append(now / now.sum() @ model.moves)
+        logs.append(log)
+        after = np.ones(STATES)
+        for t in range(len(ids) - 1, -1, -1):
+            share = before[t] * shown[t] * after
+            emits[ids[t]] += share / share.sum()
+            after = shown[t] * after
+            if t:
+                last = before[t - 1] * shown[t - 1]
+                pairs = last[:, None] * model.moves * after
+                moves += pairs / pairs.sum()
+            after = model.moves @ after / after.sum()
+    found = Expected(5)
+    model.expect(texts, found)
+    assert np.allclose(model.log10(texts), logs)
+    assert np.isclose(found.log, sum(logs) * np.log(10))
+    assert np.allclose(found.emits, emits)
+    assert np.allclose(found.moves, moves)
+
+
+def test_short_texts_go_along_with_a_long_one():
+    texts = [np.zeros(size, "<i4") for size in [5_000] + [100] * 2_000]
+    assert sum(len(times) for _, _, times, *_ in side_by_side(texts)) == 5_000
