@@ -34,7 +34,7 @@ which ``near_duplicates`` drops, are rarely taken for unlike."""
 
 
 def template_keys(line: Column) -> Column:
-    """A line's templates: the hash ``key`` and the number ``least`` of unlike documents
+    """Templates of a line whose runs of digits are ``0``: the hash ``key`` and the number ``least`` of unlike documents
     that make it boilerplate.
 
     The whole line is one; a long line has three more, each without one third.
@@ -46,47 +46,66 @@ def template_keys(line: Column) -> Column:
     def keys(words: Column) -> Column:
         n = F.size(words)
         third = (n / 3).cast("int")
-        leaf = F.xxhash64(n, F.slice(words, 1, LEADING))
         parts = F.array(
             F.xxhash64(F.slice(words, F.lit(1), third)),
             F.xxhash64(F.slice(words, third + 1, third)),
             F.xxhash64(F.slice(words, 2 * third + 1, n - 2 * third)),
+            F.xxhash64(n, F.slice(words, 1, LEADING)),
         )
 
-        def free(own: Column) -> Column:
-            return F.transform(
-                F.array(F.lit(0), F.lit(1), F.lit(2)),
-                lambda i: F.struct(
-                    F.xxhash64(leaf, i, own[F.pmod(i + 1, F.lit(3))], own[F.pmod(i + 2, F.lit(3))]).alias("key"),
-                    least(n >= CERTAIN_PART),
-                ),
+        def every(own: Column) -> Column:
+            free = (
+                F.xxhash64(own[3], F.lit(i), own[(i + 1) % 3], own[(i + 2) % 3]) for i in range(3)
+            )
+            return F.array(
+                F.struct(F.xxhash64(n, own[0], own[1], own[2]).alias("key"), least(n >= CERTAIN)),
+                *(F.struct(key.alias("key"), least(n >= CERTAIN_PART)) for key in free),
             )
 
         whole = F.array(F.struct(F.xxhash64(n, words).alias("key"), least(n >= CERTAIN)))
-        return F.when(n >= LONG, F.concat(whole, let(parts, free))).when(n > 0, whole)
+        return F.when(n >= LONG, let(parts, every)).when(n > 0, whole)
 
-    return let(text_words(F.regexp_replace(line, "[0-9]+", "0")), keys)
+    return let(text_words(line), keys)
 
 
 def line_keys(rows: DataFrame, place: str) -> DataFrame:
     """``place``, line number ``at``, and ``key`` and ``least`` of one template."""
+    plain = F.regexp_replace("text", "[0-9]+", "0")
     lines = F.transform(
-        F.split("text", "\n"), lambda x, i: F.struct(i.alias("at"), template_keys(x).alias("keys"))
+        F.split(plain, "\n"), lambda x, i: F.struct(i.alias("at"), template_keys(x).alias("keys"))
     )
     found = rows.select(F.col(place).alias("place"), F.inline(lines))
     return found.select("place", "at", F.inline("keys"))
 
 
+def shared_keys(keys: DataFrame) -> DataFrame:
+    """``key`` and ``first`` place of the templates that may be boilerplate.
+
+    A template on fewer lines than it needs documents can't be, so its documents needn't
+    be compared.
+    """
+    span = keys.groupBy("key").agg(
+        F.min("place").alias("first"),
+        F.max("place").alias("last"),
+        F.count("*").alias("n"),
+        F.min("least").alias("least"),
+    )
+    return span.where("first < last AND n >= least").select("key", "first")
+
+
 def shingle_sample(text: Column) -> Column:
     """The smallest ``SAMPLE`` hashes of the text's five-word shingles, in order."""
 
     def hashes(words: Column) -> Column:
         n = F.size(words) - 4
-        one, two, five = (F.slice(words, F.lit(i), n + extra) for i, extra in ((1, 2), (2, 2), (5, 0)))
-        pairs = F.zip_with(one, two, lambda x, y: F.xxhash64(x, y))
-        fours = let(pairs, lambda own: F.zip_with(F.slice(own, F.lit(1), n), F.slice(own, F.lit(3), n),
-                                                  lambda x, y: F.xxhash64(x, y)))
-        fives = F.zip_with(fours, five, lambda x, y: F.hash(x, y))
+        pairs = F.transform(words, lambda x, i: F.xxhash64(x, F.get(words, i + 1)))
+        fives = let(
+            pairs,
+            lambda own: F.transform(
+                F.slice(words, F.lit(5), n),
+                lambda x, i: F.hash(F.xxhash64(F.get(own, i), F.get(own, i + 2)), x),
+            ),
+        )
         return F.when(n > 0, fives).otherwise(F.array(F.hash(words)))
 
     return F.slice(F.sort_array(F.array_distinct(let(text_words(F.lower(text)), hashes))), 1, SAMPLE)
@@ -129,8 +148,7 @@ def without_recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     others = F.struct(F.lit(0), *(c for c in docs.columns if c != text)).alias("row")
     rows, place = numbered(docs.select(F.col(text).alias("text"), others))
     keys = stored(line_keys(rows, place), "line-keys")
-    span = keys.groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    shared = stored(span.where("first < last").select("key", "first"), "shared-keys")
+    shared = stored(shared_keys(keys), "shared-keys")
     found = stored(keys.join(if_small(shared), "key"), "shared-lines")
     pairs = found.where("place <> first").select("place", "first").distinct()
     unlike = stored(unlike_pairs(pairs, rows, place), "unlike")

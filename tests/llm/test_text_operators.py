@@ -139,6 +139,14 @@ def test_a_line_goes_from_the_second_document_unless_it_recurs_by_chance(spark):
     assert found[1]["text"] == "\n".join([prose(501, 80), short, prose(601, 80)])
 
 
+def test_templates_on_too_few_lines_are_not_compared(spark):
+    lines = [(1, 0, 7, 4), (2, 0, 7, 4), (3, 0, 7, 4)]
+    lines += [(i, 1, 8, 4) for i in range(1, 5)] + [(5, 0, 9, 2), (4, 2, 9, 2)] + [(6, i, 10, 2) for i in range(3)]
+    keys = spark.createDataFrame(lines, "place long, at int, key long, least int")
+    found = line_templates.shared_keys(keys).collect()
+    assert {(r["key"], r["first"]) for r in found} == {(8, 1), (9, 4)}
+
+
 def test_language_model_scores(docs, texts):
     held = {i for i in texts if i % 5 == 0}
     counts = Counter(w.lower().encode() for i, t in texts.items() if i not in held for w in words(t))
